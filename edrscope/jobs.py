@@ -16,13 +16,15 @@ from edrscope.operators import aggregate as agg_ops
 from edrscope.operators import enrich, filters, ranking, shares
 from edrscope.functions.content import content_category
 from edrscope.functions.measures import tonnage
-from edrscope.plans import reports
+from edrscope.operators import validation
+from edrscope.operators.dedup import first_received
+from edrscope.plans import analytics, ingest, reports
 from edrscope.plans.materialize import REPORT_INPUTS
 from edrscope.plans.materialize import materialize_report as _materialize_report
 from edrscope.session import register_parquet_tables
 from edrscope.sources.dictionary import read_dictionary
 from edrscope.sources.gateways import gateway_pairs
-from edrscope.sources.log import read_log
+from edrscope.sources.log import read_log, read_log_files
 from edrscope.sources.log import scan_table as _scan_table
 from edrscope.sources.tables import overwrite_partitions, write_table
 
@@ -310,3 +312,158 @@ def leaderboard(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
         k,
     )
 
+
+
+# ---------------------------------------------------------------- analyses
+
+
+def _full_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _log(spark, data_dir)
+
+
+def top_content_categories_per_hour(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Per hour, the content categories with the most successful bytes."""
+    return analytics.top_content_categories_per_hour(_full_log(spark, data_dir), k)
+
+
+def gateway_category_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and bytes per hour, gateway name and content category."""
+    return analytics.gateway_category_tonnage(_full_log(spark, data_dir), _pairs(spark))
+
+
+def reply_code_mix_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per domain, its records split by reply-code class."""
+    return analytics.reply_code_mix_per_domain(_full_log(spark, data_dir))
+
+
+def unknown_gateway_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic from addresses the gateway rules do not list."""
+    return analytics.unknown_gateway_traffic(_full_log(spark, data_dir), _pairs(spark))
+
+
+def hourly_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per hour of day."""
+    return analytics.hourly_traffic_summary(_full_log(spark, data_dir))
+
+
+def domain_hits_tonnage_by_date(
+    spark: SparkSession, data_dir: str, table: str = "domain_hits_tonnage_by_date", fmt: str = "orc"
+) -> DataFrame:
+    """Domain report by UTC date, hour and minute; partitions (event_date, hour) of ``table``
+    are replaced by this run's rows."""
+    out = analytics.domain_hits_tonnage_by_date(_full_log(spark, data_dir))
+    overwrite_partitions(out, table, ["event_date", "hour"], fmt=fmt)
+    return out
+
+
+def top_subscribers_by_date(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per UTC date and hour, the top subscribers by total bytes."""
+    return analytics.top_subscribers_by_date(_full_log(spark, data_dir), k)
+
+
+def subscriber_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subscriber and UTC day usage over de-duplicated records."""
+    return analytics.subscriber_daily_usage(_full_log(spark, data_dir))
+
+
+def heavy_subscribers(spark: SparkSession, data_dir: str, percent: float = 1.0) -> DataFrame:
+    """Per UTC day, the top percent of subscribers by total bytes."""
+    return analytics.heavy_subscribers(_full_log(spark, data_dir), percent)
+
+
+def subscriber_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's split of successful bytes across content categories."""
+    return analytics.subscriber_category_mix(_full_log(spark, data_dir))
+
+
+def unmatched_application_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Application content types that the dictionary does not list."""
+    return analytics.unmatched_application_types(_full_log(spark, data_dir), read_dictionary(spark, DICTIONARY))
+
+
+def domain_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per domain first and last sighting, days, subscribers and records."""
+    return analytics.domain_first_last_seen(_full_log(spark, data_dir))
+
+
+def gateway_hourly_load_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gateway's share of the hour's bytes."""
+    return analytics.gateway_hourly_load_share(_full_log(spark, data_dir), _pairs(spark))
+
+
+def subscriber_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions per subscriber split by thirty minutes of silence."""
+    return analytics.subscriber_sessions(_full_log(spark, data_dir), gap_seconds)
+
+
+def edr_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per record id: the first-received copy."""
+    return first_received(_full_log(spark, data_dir))
+
+
+def late_record_audit(spark: SparkSession, data_dir: str, lateness_seconds: int = 3600) -> DataFrame:
+    """Per collector file, how many records arrived late and how late."""
+    return analytics.late_record_audit(_full_log(spark, data_dir), lateness_seconds)
+
+
+def gateway_tonnage_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Gateway-hours far from the gateway's usual traffic at that hour of day."""
+    return analytics.gateway_tonnage_anomalies(_full_log(spark, data_dir), _pairs(spark), threshold)
+
+
+def approx_distinct_subscribers_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct subscribers per domain."""
+    return analytics.approx_distinct_subscribers_per_domain(_full_log(spark, data_dir))
+
+
+def approx_distinct_domains_per_subscriber_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct domains per subscriber and day."""
+    return analytics.approx_distinct_domains_per_subscriber_daily(_full_log(spark, data_dir))
+
+
+def approx_download_percentiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch percentiles of downlink bytes per content category."""
+    return analytics.approx_download_percentiles_by_category(_full_log(spark, data_dir))
+
+
+def approx_heavy_hitter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domains with at least one percent of successful hits."""
+    return analytics.approx_heavy_hitter_domains(_full_log(spark, data_dir))
+
+
+def sample_edr_by_hour(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible one-percent sample of log rows."""
+    return analytics.sample_by_hour(_full_log(spark, data_dir), fraction, seed)
+
+
+def gateway_config_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every problem found in the gateway rules."""
+    register_parquet_tables(spark, data_dir)
+    return validation.gateway_issues(spark.table(GATEWAYS))
+
+
+def content_dictionary_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every problem found in the content dictionary."""
+    register_parquet_tables(spark, data_dir)
+    return validation.dictionary_issues(read_dictionary(spark, DICTIONARY))
+
+
+def edr_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "edr_clean",
+    quarantine_table: str = "edr_quarantine",
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Load the raw log files under ``data_dir`` into the clean log table and the quarantine.
+
+    Files are read with the declared schema. Good records, one per record id, replace the
+    (event_date, hour) partitions of ``table`` they fall in; bad records with their reason
+    replace the ingest-date partitions of ``quarantine_table``. Returns the good records.
+    """
+    raw = read_log_files(spark, f"{data_dir.rstrip('/')}/{LOG}.parquet")
+    checked = ingest.with_problems(raw)
+    good = ingest.good_records(checked)
+    overwrite_partitions(good, table, ["event_date", "hour"], fmt=fmt)
+    overwrite_partitions(ingest.bad_records(checked), quarantine_table, ["ingest_date"], fmt=fmt)
+    return good
