@@ -79,6 +79,25 @@ def overwrite_partitions(
     if create_at is not None:
         write_table(df, table, parts, fmt=fmt, mode="append", path=create_at)
         return
-    columns = [c for c in spark.table(table).columns]
-    ordered = df.select(*columns).hint("rebalance", *parts)
-    ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()[1]
+    columns = spark.table(table).columns
+    (
+        df.select(*columns)
+        .hint("rebalance", *parts)
+        .write.format(fmt)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*parts)
+        .save(location)
+    )
+    _sync_partitions(spark, table)
+
+
+def _sync_partitions(spark: SparkSession, table: str) -> None:
+    """Let the catalog see partitions written by path."""
+    try:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    except Exception:
+        # Catalogs that do not track partitions list the folder on every read.
+        pass
+    spark.catalog.refreshTable(table)
