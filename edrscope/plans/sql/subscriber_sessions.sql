@@ -1,6 +1,6 @@
 -- Sessions per subscriber: a gap of more than thirty minutes starts a new one.
 WITH d AS (
-  SELECT * FROM (SELECT * FROM edr_logs QUALIFY row_number() OVER (PARTITION BY edr_id ORDER BY ingest_time, source_file, event_time, hour, minute, radius_user_name, ggsn_ip, http_url, http_content_type, http_reply_code, transaction_uplink_bytes, transaction_downlink_bytes) = 1) WHERE radius_user_name IS NOT NULL AND event_time IS NOT NULL
+  SELECT * FROM (SELECT * FROM edr_logs QUALIFY row_number() OVER (PARTITION BY edr_id ORDER BY ingest_time, source_file, event_time, radius_user_name, http_url, transaction_uplink_bytes, transaction_downlink_bytes) = 1) WHERE radius_user_name IS NOT NULL AND event_time IS NOT NULL
 ), g AS (
   SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
                    OR event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
