@@ -464,6 +464,8 @@ def edr_ingest(
     raw = read_log_files(spark, f"{data_dir.rstrip('/')}/{LOG}.parquet")
     checked = ingest.with_problems(raw)
     good = ingest.good_records(checked)
-    overwrite_partitions(good, table, ["event_date", "hour"], fmt=fmt)
-    overwrite_partitions(ingest.bad_records(checked), quarantine_table, ["ingest_date"], fmt=fmt)
+    overwrite_partitions(good, table, ["event_date", "hour"], fmt=fmt, aggregated=False)
+    overwrite_partitions(
+        ingest.bad_records(checked), quarantine_table, ["ingest_date"], fmt=fmt, aggregated=False
+    )
     return good

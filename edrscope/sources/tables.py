@@ -35,6 +35,22 @@ def _ensure_registered(spark: SparkSession, table: str, fmt: str, location: str
     return location
 
 
+def _layout(df: DataFrame, parts: list[str], aggregated: bool) -> DataFrame:
+    """Arrange rows for a partitioned write.
+
+    Aggregated rows (a report holds at most one row per key in each partition) are clustered so
+    one task writes each partition value: one file per folder, and all cores busy. Raw rows,
+    where one partition value can hold a large share of the data, are rebalanced instead, which
+    lets adaptive execution split a hot value over several tasks.
+    """
+    if not parts:
+        return df
+    if aggregated:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(n, *parts)
+    return df.hint("rebalance", *parts)
+
+
 def write_table(
     df: DataFrame,
     table: str,
@@ -42,17 +58,18 @@ def write_table(
     fmt: str = "orc",
     mode: str = "append",
     path: str | None = None,
+    aggregated: bool = True,
 ) -> None:
     """Write ``df`` to catalog table ``table``, partitioned by ``partition_by``.
 
     A missing table is created (at ``path`` when given, else under the warehouse folder); in
-    append mode an existing table keeps its rows. Rows are rebalanced on the partition columns
-    first so each partition folder gets few, evenly sized files even when one value is hot.
+    append mode an existing table keeps its rows. ``aggregated`` chooses the file layout (see
+    :func:`_layout`): pass False for raw log rows.
     """
     spark = df.sparkSession
     parts = list(partition_by)
     create_at = _ensure_registered(spark, table, fmt, path) if mode == "append" else path
-    out = df.hint("rebalance", *parts) if parts else df
+    out = _layout(df, parts, aggregated)
     writer = out.write.format(fmt).mode(mode)
     if parts:
         writer = writer.partitionBy(*parts)
@@ -67,6 +84,7 @@ def overwrite_partitions(
     partition_by: Sequence[str],
     fmt: str = "orc",
     path: str | None = None,
+    aggregated: bool = True,
 ) -> None:
     """Replace only the partitions of ``table`` that ``df`` has rows for; keep the others.
 
@@ -77,13 +95,12 @@ def overwrite_partitions(
     parts = list(partition_by)
     create_at = _ensure_registered(spark, table, fmt, path)
     if create_at is not None:
-        write_table(df, table, parts, fmt=fmt, mode="append", path=create_at)
+        write_table(df, table, parts, fmt=fmt, mode="append", path=create_at, aggregated=aggregated)
         return
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()[1]
     columns = spark.table(table).columns
     (
-        df.select(*columns)
-        .hint("rebalance", *parts)
+        _layout(df.select(*columns), parts, aggregated)
         .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
