@@ -18,7 +18,7 @@ from edrscope.functions.content import content_category
 from edrscope.functions.measures import tonnage
 from edrscope.operators import validation
 from edrscope.operators.dedup import first_received
-from edrscope.plans import analytics, ingest, reports
+from edrscope.plans import analytics, ingest, models, reports
 from edrscope.plans.materialize import REPORT_INPUTS
 from edrscope.plans.materialize import materialize_report as _materialize_report
 from edrscope.session import register_parquet_tables
@@ -469,3 +469,22 @@ def edr_ingest(
         ingest.bad_records(checked), quarantine_table, ["ingest_date"], fmt=fmt, aggregated=False
     )
     return good
+
+
+# ---------------------------------------------------------------- models
+
+
+def gateway_traffic_forecast(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Each gateway's hourly bytes for the next day, from the past ``days`` days."""
+    return models.gateway_hourly_forecast(_full_log(spark, data_dir), _pairs(spark), days)
+
+
+def subscriber_usage_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+    """Each subscriber's usage profile (k-means cluster) with records and bytes."""
+    assigned, _ = models.subscriber_usage_clusters(_full_log(spark, data_dir), k)
+    return assigned.drop("features")
+
+
+def content_category_from_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted content category for records whose content type is missing."""
+    return models.content_category_from_url(_full_log(spark, data_dir))
