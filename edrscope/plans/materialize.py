@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,24 +86,25 @@ def materialize_all_reports(
 ) -> DataFrame:
     """Write all five reports from one snapshot of the log; one summary row per report.
 
-    The log is read once into a checkpointed snapshot in the shared folder, so every report
-    sees the same rows even if the source table changes meanwhile, and a lost executor
-    recomputes from the snapshot rather than the source. If a report fails the job stops and
+    One DataFrame over the log fixes the list of files read, so every report sees the same
+    snapshot. Its columns for all reports are kept on the executors (memory, spilling to local
+    disk) after the first report reads them; a lost executor's part is recomputed from the
+    same files, and nothing is copied to shared storage. If a report fails the job stops and
     names it; tables already written are left as they are.
     """
     tables = {**{name: spec.table for name, spec in REPORTS.items()}, **(tables or {})}
     needed = sorted({c for cols in REPORT_INPUTS.values() for c in cols})
-    from edrscope.session import shared_dir
-
-    shared_dir(spark)
-    snapshot = read_log(spark, source_table, needed).checkpoint(eager=True)
+    snapshot = read_log(spark, source_table, needed).persist(StorageLevel.MEMORY_AND_DISK)
     pairs = gateway_pairs(read_gateway_xml(spark, gateway_xml))
     summary = []
-    for name, spec in REPORTS.items():
-        try:
-            out = run_report(name, snapshot, pairs if name == "gateway_tonnage" else None)
-            rows = write_counted(out, tables[name], spec.partition_by, fmt, mode)
-        except Exception as exc:
-            raise RuntimeError(f"report {name} failed: {exc}") from exc
-        summary.append((name, tables[name], rows))
+    try:
+        for name, spec in REPORTS.items():
+            try:
+                out = run_report(name, snapshot, pairs if name == "gateway_tonnage" else None)
+                rows = write_counted(out, tables[name], spec.partition_by, fmt, mode)
+            except Exception as exc:
+                raise RuntimeError(f"report {name} failed: {exc}") from exc
+            summary.append((name, tables[name], rows))
+    finally:
+        snapshot.unpersist()
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
