@@ -9,6 +9,7 @@ from edrscope.plans import reports
 from edrscope.schema import REPORT_COLUMNS
 from edrscope.sources.gateways import gateway_pairs, read_gateway_xml
 
+# Made-up log rows for the test, with results worked out by hand.
 LOG_ROWS = [
     (10, 0, "u1", "192.0.2.1", "http://a.example/x", "text/html", 200, 10, 100),
     (10, 0, "u2", "192.0.2.1", "https://a.example/y", "application/json", 206, 20, 200),

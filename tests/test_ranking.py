@@ -11,6 +11,7 @@ from edrscope.operators.ranking import rank_in_group
 
 @pytest.mark.parametrize("seed, slices", [(1, 3), (2, 7), (3, 16)])
 def test_sliced_rank_matches_window_rank(spark, seed, slices):
+    # Made-up totals for the test, heavy on ties and nulls.
     rnd = random.Random(seed)
     rows = []
     for i in range(3000):

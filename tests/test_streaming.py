@@ -5,7 +5,6 @@ import os
 import time
 
 import pytest
-from pyspark.sql import functions as F
 
 from edrscope.schema import EDR_SCHEMA
 from edrscope.streaming import jobs as streams
