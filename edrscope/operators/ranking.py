@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edrscope.operators.joins import DEFAULT_BROADCAST_ROWS
+from edrscope.operators.joins import join_dimension
 from edrscope.session import shared_dir
 
 
@@ -61,13 +61,12 @@ def rank_in_group(
         "_slice", *[F.col(k).alias(f"_o_{k}") for k in key_list],
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
     )
-    if n * 1_000 <= DEFAULT_BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
     cond = reduce(
         lambda a, b: a & b,
         [local["_slice"] == offsets["_slice"]] + [local[k].eqNullSafe(offsets[f"_o_{k}"]) for k in key_list],
     )
-    joined = local.join(offsets, cond, "inner")
+    # One row per slice and group; broadcast when its counted size allows.
+    joined = join_dimension(local, offsets, cond, "inner")
     return joined.select(
         *[local[c] for c in df.columns],
         (F.col("_local") + F.col("_offset")).cast("int").alias(name),

@@ -181,7 +181,8 @@ def heavy_subscribers(log: DataFrame, percent: float = 1.0) -> DataFrame:
         F.count("total_bytes").alias("_known"),
         F.percentile_approx("total_bytes", q, _SKETCH_ACCURACY).alias("_threshold"),
     ).withColumn("_cut", F.ceil(F.col("subscribers") * F.lit(percent) / F.lit(100.0)))
-    candidates = join_dimension(totals, days, on="event_date").where(
+    # One row per calendar day: small by construction, so it is broadcast without a count.
+    candidates = totals.join(F.broadcast(days), on="event_date").where(
         (F.col("total_bytes") >= F.col("_threshold"))
         | F.col("_threshold").isNull()
         | (F.col("_known") < F.col("_cut"))
