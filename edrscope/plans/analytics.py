@@ -20,6 +20,7 @@ from edrscope.operators.sampling import bernoulli_sample
 from edrscope.operators.ranking import leaderboard, top_k_per_group
 from edrscope.operators.sessions import sessions
 from edrscope.operators.shares import share_of_total
+from edrscope.session import shared_dir
 from edrscope.sources.dictionary import dictionary_lookup
 
 SUBSCRIBER = "radius_user_name"
@@ -327,11 +328,13 @@ def approx_heavy_hitter_domains(log: DataFrame, share: float = 0.01) -> DataFram
 
     Counts per domain are combined on the map side, so a single shuffle of one row per domain
     and map task finds them; the counts reported are exact, well inside the error the question
-    allows. The total is a scalar subquery, evaluated once and used as a constant.
+    allows. The per-domain counts are checkpointed once; the total is a scalar subquery summing
+    them, so the log is scanned once.
     """
+    shared_dir(log.sparkSession)
     rows = _known_domain(log.where(is_success()))
-    counts = rows.groupBy("domain_name").agg(F.count(F.lit(1)).alias("hits_estimate"))
-    total = rows.select(F.count(F.lit(1))).scalar()
+    counts = rows.groupBy("domain_name").agg(F.count(F.lit(1)).alias("hits_estimate")).checkpoint(eager=True)
+    total = counts.select(F.sum("hits_estimate")).scalar()
     return counts.where(F.col("hits_estimate") >= total * F.lit(share))
 
 
