@@ -3,9 +3,10 @@
 Each report is a function from the log (and, for gateways, the gateway pairs) to the report's
 rows, so it composes with ``df.transform`` and is written by :mod:`edrscope.plans.materialize`.
 
-Two reports have an ``as_written`` switch that reproduces how the original jobs computed them:
-the domain report added downlink bytes to themselves, and the content report classified the
-reply code instead of the content type. The default is the evident intent.
+Two reports have an ``as_written`` switch for their legacy definitions, so tables built under
+them can be extended consistently: the domain report's total as downlink bytes added to
+themselves, and the content report classifying the reply code instead of the content type.
+The default is the evident intent.
 """
 
 from __future__ import annotations
