@@ -176,17 +176,20 @@ def heavy_subscribers(log: DataFrame, percent: float = 1.0) -> DataFrame:
     totals = rows.withColumn("event_date", utc_date("event_time")).groupBy("event_date", SUBSCRIBER).agg(
         tonnage().alias("total_bytes")
     )
-    q = max(0.0, 1.0 - 2.0 * percent / 100.0)
+    p = percent / 100.0
+    q = max(0.0, 1.0 - 2.0 * p)
     days = totals.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("subscribers"),
         F.count("total_bytes").alias("_known"),
         F.percentile_approx("total_bytes", q, _SKETCH_ACCURACY).alias("_threshold"),
-    ).withColumn("_cut", F.ceil(F.col("subscribers") * F.lit(percent) / F.lit(100.0)))
+    ).withColumn("_cut", F.ceil(F.col("subscribers") * F.lit(p)))
     # One row per calendar day: small by construction, so it is broadcast without a count.
+    # At least known * (1 - q - 1/accuracy) totals reach the threshold. Where that bound does
+    # not cover the cut (small days, or days where most totals are null), every row is a
+    # candidate, so the exact rank below never misses a qualifying subscriber.
+    sketch_covers = F.col("_known") * F.lit(1.0 - q - 1.0 / _SKETCH_ACCURACY) >= F.col("_cut") + 1
     candidates = totals.join(F.broadcast(days), on="event_date").where(
-        (F.col("total_bytes") >= F.col("_threshold"))
-        | F.col("_threshold").isNull()
-        | (F.col("_known") < F.col("_cut"))
+        (F.col("total_bytes") >= F.col("_threshold")) | ~sketch_covers | F.col("_threshold").isNull()
     )
     ranked = candidates.withColumn(
         "rank",

@@ -80,8 +80,11 @@ def start_incremental_domain_report(
     def merge(batch: DataFrame, batch_id: int) -> None:
         updates = batch.select(
             *REPORT_KEYS, "hits", (F.col("_up") + F.col("_down")).alias("total_bytes")
-        )
-        upsert_partitions(updates, table, REPORT_KEYS, REPORT_PARTITIONS, fmt)
+        ).persist()
+        try:
+            upsert_partitions(updates, table, REPORT_KEYS, REPORT_PARTITIONS, fmt)
+        finally:
+            updates.unpersist()
 
     writer = (
         totals.writeStream.queryName("incremental_domain_report")

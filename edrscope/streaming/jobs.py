@@ -275,12 +275,16 @@ def start_hot_subscriber_alerts(
     state_path, alerts_path = f"{output}/state", f"{output}/alerts"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, state_path, batch_id)
-        raised = read_batches(batch.sparkSession, alerts_path, _ALERT).where(F.col("_batch") < batch_id)
-        new = batch.where(F.col("total_bytes") > threshold).join(
-            raised.select("window_start", "radius_user_name"), ["window_start", "radius_user_name"], "left_anti"
-        )
-        write_batch(new, alerts_path, batch_id)
+        batch.persist()
+        try:
+            write_batch(batch, state_path, batch_id)
+            raised = read_batches(batch.sparkSession, alerts_path, _ALERT).where(F.col("_batch") < batch_id)
+            new = batch.where(F.col("total_bytes") > threshold).join(
+                raised.select("window_start", "radius_user_name"), ["window_start", "radius_user_name"], "left_anti"
+            )
+            write_batch(new, alerts_path, batch_id)
+        finally:
+            batch.unpersist()
 
     return _start(agg, "hot_subscriber_alerts", checkpoint, "update", sink, once)
 
@@ -419,6 +423,13 @@ def start_late_rows_quarantine(
     delay = delay_seconds * 1_000_000
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            route(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def route(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         prior = read_batches(spark_, state_path, _WATERMARK_STATE).where(F.col("_batch") < batch_id)
         carried = prior.agg(F.max("max_event_time").alias("m")).first()["m"]

@@ -67,3 +67,20 @@ def test_leaderboard_equals_three_ranked_branches_joined(log):
     joined = branches[0].join(branches[1], "hour").join(branches[2], "hour")
     want = {r["hour"]: (r["up"], r["down"], r["total"]) for r in joined.collect()}
     assert got == want
+
+
+def test_heavy_subscribers_with_mostly_unknown_totals(spark):
+    import datetime as dt
+
+    from edrscope.plans import analytics
+    from edrscope.schema import EDR_SCHEMA
+
+    # Made-up day: 1,000 subscribers, 600 of them with no known byte counts.
+    t = dt.datetime(2026, 3, 3, 12, 0, 0)
+    rows = []
+    for i in range(1000):
+        up = None if i < 600 else i
+        rows.append((i, t, 12, 0, f"s{i:04d}", None, None, None, 200, up, up, t, "f"))
+    log = spark.createDataFrame(rows, EDR_SCHEMA)
+    got = sorted((r["radius_user_name"], r["rank"]) for r in analytics.heavy_subscribers(log).collect())
+    assert got == sorted((f"s{999 - j:04d}", j + 1) for j in range(10))
