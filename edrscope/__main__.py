@@ -22,6 +22,7 @@ from edrscope.plans.reports import REPORTS
 
 
 def parse(argv: list[str]) -> argparse.Namespace:
+    """Parse the command line."""
     parser = argparse.ArgumentParser(prog="edrscope", description="Write traffic reports to tables.")
     sub = parser.add_subparsers(dest="command", required=True)
     one = sub.add_parser("report", help="run one report")
@@ -39,6 +40,7 @@ def parse(argv: list[str]) -> argparse.Namespace:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one command; returns the process exit code."""
     args = parse(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName(f"edrscope-{args.command}").getOrCreate()
     if args.command == "report":

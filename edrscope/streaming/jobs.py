@@ -86,6 +86,7 @@ def start_domain_hits_tonnage(
 
 
 def read_domain_hits_tonnage(spark: SparkSession, output: str) -> DataFrame:
+    """Current hits and bytes per (window_start, domain_name)."""
     return latest_per_key(spark, output, ["window_start", "domain_name"], _DOMAIN_MINUTE)
 
 
@@ -135,6 +136,7 @@ def start_gateway_tonnage(
 
 
 def read_gateway_tonnage(spark: SparkSession, output: str) -> DataFrame:
+    """Current bytes per (window_start, ggsn_name, ggsn_ip)."""
     return latest_per_key(spark, output, ["window_start", "ggsn_name", "ggsn_ip"], _GATEWAY_HOUR)
 
 
@@ -181,6 +183,7 @@ def start_content_type_contribution(
 
 
 def read_content_type_contribution(spark: SparkSession, output: str) -> DataFrame:
+    """Each category's rounded share of its domain's bytes per window, from the current sums."""
     from edrscope.operators.shares import share_of_total
 
     sums = latest_per_key(spark, output, ["window_start", "domain_name", "content_category"], _CATEGORY_MINUTE)
@@ -225,6 +228,7 @@ def start_top_subscribers(
 
 
 def read_top_subscribers(spark: SparkSession, output: str, k: int = 10) -> DataFrame:
+    """Per hour window, the top-``k`` subscribers by upload, download and total bytes, ties kept."""
     sums = latest_per_key(spark, output, ["window_start", "radius_user_name"], _SUBSCRIBER_HOUR)
     totals = sums.withColumn("total", F.col("up") + F.col("down"))
     return leaderboard(
@@ -463,6 +467,7 @@ def start_late_rows_quarantine(
 
 
 def read_late_rows(spark: SparkSession, output: str) -> DataFrame:
+    """Every routed row with ``is_late``, from the on-time and late outputs."""
     schema = T.StructType([*EDR_SCHEMA.fields, T.StructField("is_late", T.BooleanType())])
     return (
         read_batches(spark, f"{output}/on_time", schema)
@@ -540,6 +545,7 @@ def start_subscriber_sessions(
 
 
 def read_subscriber_sessions(spark: SparkSession, output: str) -> DataFrame:
+    """Sessions assembled from the current bucket summaries and distinct domains."""
     buckets = latest_per_key(spark, f"{output}/buckets", ["radius_user_name", "_bucket"], _BUCKET)
     items = latest_per_key(spark, f"{output}/domains", ["radius_user_name", "_bucket", "domain_name"], _BUCKET_ITEM)
     out = sessions_from_buckets(buckets, items, "radius_user_name", SESSION_GAP_SECONDS, "domain_name")
