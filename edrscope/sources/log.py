@@ -33,6 +33,19 @@ def scan_table(spark: SparkSession, table: str) -> DataFrame:
     return read_log(spark, table, REPORT_COLUMNS)
 
 
-def read_log_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read raw log files at ``path`` with the declared schema; never inferred."""
-    return spark.read.format(fmt).schema(EDR_SCHEMA).load(path)
+# Reader options for collector CSV files: a header line, ISO timestamps, and values that do not
+# parse kept as nulls (so validation can quarantine the record) rather than failing the load.
+CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
+
+
+def read_log_files(
+    spark: SparkSession, path: str, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> DataFrame:
+    """Read raw log files at ``path`` with the declared schema; never inferred.
+
+    ``fmt`` is any file format Spark reads (``parquet``, ``orc``, ``csv``, ``json``); CSV files
+    get :data:`CSV_OPTIONS` unless ``options`` says otherwise. Compressed files (``.csv.gz``)
+    are read as they are.
+    """
+    opts = {**(CSV_OPTIONS if fmt == "csv" else {}), **(options or {})}
+    return spark.read.format(fmt).schema(EDR_SCHEMA).options(**opts).load(path)

@@ -369,12 +369,13 @@ def start_ingest(
     checkpoint: str,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
     once: bool = True,
+    fmt: str = "parquet",
 ) -> list[StreamingQuery]:
     """Load new collector files into the clean log (partitioned by event_date, hour) and the
     quarantine (partitioned by ingest_date), each file once. Two queries share the feed."""
     from edrscope.functions.time import utc_date
 
-    checked = ingest.with_problems(read_feed(spark, feed, files_per_trigger))
+    checked = ingest.with_problems(read_feed(spark, feed, files_per_trigger, fmt=fmt))
     good = first_received_stream(checked.where(F.size("problems") == 0).select(*EDR_COLUMNS)).withColumn(
         "event_date", utc_date("event_time")
     )
