@@ -454,14 +454,17 @@ def edr_ingest(
     table: str = "edr_clean",
     quarantine_table: str = "edr_quarantine",
     fmt: str = "parquet",
+    source: str | None = None,
+    source_format: str = "parquet",
 ) -> DataFrame:
-    """Load the raw log files under ``data_dir`` into the clean log table and the quarantine.
+    """Load the raw log files into the clean log table and the quarantine.
 
-    Files are read with the declared schema. Good records, one per record id, replace the
-    (event_date, hour) partitions of ``table`` they fall in; bad records with their reason
-    replace the ingest-date partitions of ``quarantine_table``. Returns the good records.
+    Files (``source``, by default ``{data_dir}/edr_logs.parquet``; gzipped collector CSV with
+    ``source_format="csv"``) are read with the declared schema. Good records, one per record id,
+    replace the (event_date, hour) partitions of ``table`` they fall in; bad records with their
+    reason replace the ingest-date partitions of ``quarantine_table``. Returns the good records.
     """
-    raw = read_log_files(spark, f"{data_dir.rstrip('/')}/{LOG}.parquet")
+    raw = read_log_files(spark, source or f"{data_dir.rstrip('/')}/{LOG}.parquet", fmt=source_format)
     checked = ingest.with_problems(raw)
     good = ingest.good_records(checked)
     overwrite_partitions(good, table, ["event_date", "hour"], fmt=fmt, aggregated=False)
