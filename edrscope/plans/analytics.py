@@ -20,6 +20,7 @@ from edrscope.operators.sampling import bernoulli_sample
 from edrscope.operators.ranking import leaderboard, top_k_per_group
 from edrscope.operators.sessions import sessions
 from edrscope.operators.shares import share_of_total
+from edrscope.plans.reports import domain_hits_tonnage
 from edrscope.session import shared_dir
 from edrscope.sources.dictionary import dictionary_lookup
 
@@ -108,18 +109,16 @@ def hourly_traffic_summary(log: DataFrame) -> DataFrame:
 
 def domain_hits_tonnage_by_date(log: DataFrame) -> DataFrame:
     """The domain report keyed by UTC date, hour and minute of the event time."""
-    rows = _known_domain(log.where(F.col("event_time").isNotNull() & is_success()))
-    keyed = rows.select(
+    keyed = log.where(F.col("event_time").isNotNull()).select(
         utc_date("event_time").alias("event_date"),
         utc_hour("event_time").alias("hour"),
         utc_minute("event_time").alias("minute"),
-        "domain_name",
+        "http_url",
+        "http_reply_code",
         UP,
         DOWN,
     )
-    return keyed.groupBy("event_date", "hour", "minute", "domain_name").agg(
-        F.count(F.lit(1)).alias("hits"), tonnage().alias("total_bytes")
-    )
+    return domain_hits_tonnage(keyed, time_keys=("event_date", "hour", "minute"))
 
 
 def top_subscribers_by_date(log: DataFrame, k: int = 10) -> DataFrame:

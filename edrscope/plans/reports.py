@@ -11,6 +11,7 @@ The default is the evident intent.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,22 +27,27 @@ from edrscope.operators.shares import share_of_total
 SUBSCRIBER = "radius_user_name"
 
 
-def domain_hits_tonnage(log: DataFrame, as_written: bool = False) -> DataFrame:
-    """Hits and bytes per (hour, minute, domain) over 2xx rows with a known domain.
+def domain_hits_tonnage(
+    log: DataFrame, as_written: bool = False, time_keys: Sequence[str] = ("hour", "minute")
+) -> DataFrame:
+    """Hits and bytes per (time keys, domain) over 2xx rows with a known domain.
 
     ``hits`` counts rows (null bytes included). ``total_bytes`` is ``sum(up) + sum(down)``;
-    with ``as_written`` it is ``sum(down) + sum(down)``.
+    with ``as_written`` it is ``sum(down) + sum(down)``. The time keys default to the log's hour
+    and minute of day; pass e.g. ``("event_date", "hour", "minute")`` to keep days apart.
     """
     rows = log.where(is_success()).withColumn("domain_name", domain_name("http_url")).where(
         F.col("domain_name") != ""
     )
     total = (F.sum(DOWN) + F.sum(DOWN)) if as_written else tonnage()
-    return rows.groupBy("hour", "minute", "domain_name").agg(
+    return rows.groupBy(*time_keys, "domain_name").agg(
         F.count(F.lit(1)).alias("hits"), total.alias("total_bytes")
     )
 
 
-def content_type_contribution(log: DataFrame, as_written: bool = False) -> DataFrame:
+def content_type_contribution(
+    log: DataFrame, as_written: bool = False, time_keys: Sequence[str] = ("hour", "minute")
+) -> DataFrame:
     """Each content category's percentage of its domain's bytes per (hour, minute, domain).
 
     Rows: 2xx, non-null URL and content type, known domain and category. ``tonnage_per_domain``
@@ -58,19 +64,18 @@ def content_type_contribution(log: DataFrame, as_written: bool = False) -> DataF
         .withColumn("content_category", category)
         .where((F.col("domain_name") != "") & (F.col("content_category") != ""))
     )
-    per_category = rows.groupBy("hour", "minute", "domain_name", "content_category").agg(
+    per_category = rows.groupBy(*time_keys, "domain_name", "content_category").agg(
         tonnage().alias("_t")
     )
     shared = share_of_total(
         per_category,
-        ["hour", "minute", "domain_name"],
+        [*time_keys, "domain_name"],
         "_t",
         total_name="tonnage_per_domain",
         share_name="contribution_per_domain",
     )
     return shared.select(
-        "hour",
-        "minute",
+        *time_keys,
         "domain_name",
         "content_category",
         "contribution_per_domain",
@@ -91,18 +96,20 @@ TOP_BY_CATEGORY_COLUMNS = {
 }
 
 
-def top_subscribers(log: DataFrame, k: int = 10) -> DataFrame:
+def top_subscribers(log: DataFrame, k: int = 10, time_keys: Sequence[str] = ("hour",)) -> DataFrame:
     """Per hour, the top-``k`` subscribers by upload, download and total bytes, ties kept.
 
     All reply codes count. Rows with a null hour are ignored.
     """
-    per_subscriber = log.groupBy("hour", SUBSCRIBER).agg(
+    per_subscriber = log.groupBy(*time_keys, SUBSCRIBER).agg(
         F.sum(UP).alias("up"), F.sum(DOWN).alias("down")
     ).withColumn("total", F.col("up") + F.col("down"))
-    return leaderboard(per_subscriber, ["hour"], SUBSCRIBER, TOP_SUBSCRIBER_COLUMNS, k)
+    return leaderboard(per_subscriber, list(time_keys), SUBSCRIBER, TOP_SUBSCRIBER_COLUMNS, k)
 
 
-def top_subscribers_by_category(log: DataFrame, k: int = 5) -> DataFrame:
+def top_subscribers_by_category(
+    log: DataFrame, k: int = 5, time_keys: Sequence[str] = ("hour",)
+) -> DataFrame:
     """Per hour and content category, the top-``k`` subscribers by upload, download and hits.
 
     Rows: 2xx with a non-null content type and known category. The column names say top10 for
@@ -113,24 +120,22 @@ def top_subscribers_by_category(log: DataFrame, k: int = 5) -> DataFrame:
         .withColumn("content_category", content_category("http_content_type"))
         .where(F.col("content_category") != "")
     )
-    per_subscriber = rows.groupBy("hour", "content_category", SUBSCRIBER).agg(
+    per_subscriber = rows.groupBy(*time_keys, "content_category", SUBSCRIBER).agg(
         F.sum(UP).alias("up"), F.sum(DOWN).alias("down"), F.count(F.lit(1)).alias("hits")
     )
     return leaderboard(
-        per_subscriber, ["hour", "content_category"], SUBSCRIBER, TOP_BY_CATEGORY_COLUMNS, k
+        per_subscriber, [*time_keys, "content_category"], SUBSCRIBER, TOP_BY_CATEGORY_COLUMNS, k
     )
 
 
-def gateway_tonnage(log: DataFrame, pairs: DataFrame) -> DataFrame:
+def gateway_tonnage(log: DataFrame, pairs: DataFrame, time_keys: Sequence[str] = ("hour",)) -> DataFrame:
     """Bytes per (hour, gateway name, gateway address), names from the gateway rule file.
 
     All reply codes count. Unknown or null addresses drop out; an address under two names is
     counted under both, and a repeated rule counts twice.
     """
-    matched = with_gateway(
-        log.select("hour", "ggsn_ip", UP, DOWN), pairs
-    )
-    return matched.groupBy("hour", "ggsn_name", "ggsn_ip").agg(tonnage().alias("total_bytes"))
+    matched = with_gateway(log.select(*time_keys, "ggsn_ip", UP, DOWN), pairs)
+    return matched.groupBy(*time_keys, "ggsn_name", "ggsn_ip").agg(tonnage().alias("total_bytes"))
 
 
 @dataclass(frozen=True)
