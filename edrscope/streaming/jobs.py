@@ -449,6 +449,7 @@ def start_late_rows_quarantine(
             "source_file",
             F.timestamp_micros(F.unix_micros(earlier) - F.lit(delay)).alias("_watermark"),
         )
+        # One row per file of this batch, at most files_per_trigger rows.
         routed = batch.join(F.broadcast(marks), "source_file").withColumn(
             "is_late",
             F.col("event_time").isNull()
