@@ -157,9 +157,14 @@ def sink_partitioned_append(
     """Append the domain report twice into a new table and read the whole table back."""
     register_parquet_tables(spark, data_dir)
     table = table or _unique_table("domain_hits_tonnage_appended")
-    out = reports.run_report("domain_hits_tonnage", read_log(spark, LOG, reports_inputs("domain_hits_tonnage")))
-    write_table(out, table, ["hour", "minute"], fmt=fmt)
-    write_table(out, table, ["hour", "minute"], fmt=fmt)
+    out = reports.run_report(
+        "domain_hits_tonnage", read_log(spark, LOG, reports_inputs("domain_hits_tonnage"))
+    ).persist()
+    try:
+        write_table(out, table, ["hour", "minute"], fmt=fmt)
+        write_table(out, table, ["hour", "minute"], fmt=fmt)
+    finally:
+        out.unpersist()
     return spark.table(table).select("domain_name", "hits", "total_bytes", "hour", "minute")
 
 
@@ -169,9 +174,14 @@ def report_rerun_idempotent(
     """Run the domain report twice into one table, replacing the partitions each run produces."""
     register_parquet_tables(spark, data_dir)
     table = table or _unique_table("domain_hits_tonnage_rerun")
-    out = reports.run_report("domain_hits_tonnage", read_log(spark, LOG, reports_inputs("domain_hits_tonnage")))
-    overwrite_partitions(out, table, ["hour", "minute"], fmt=fmt)
-    overwrite_partitions(out, table, ["hour", "minute"], fmt=fmt)
+    out = reports.run_report(
+        "domain_hits_tonnage", read_log(spark, LOG, reports_inputs("domain_hits_tonnage"))
+    ).persist()
+    try:
+        overwrite_partitions(out, table, ["hour", "minute"], fmt=fmt)
+        overwrite_partitions(out, table, ["hour", "minute"], fmt=fmt)
+    finally:
+        out.unpersist()
     return spark.table(table).select("domain_name", "hits", "total_bytes", "hour", "minute")
 
 
