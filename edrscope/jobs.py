@@ -12,18 +12,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edrscope.operators import aggregate as agg_ops
-from edrscope.operators import enrich, filters, ranking, shares
 from edrscope.functions.content import content_category
-from edrscope.functions.measures import tonnage
-from edrscope.operators import validation
+from edrscope.functions.measures import is_success, tonnage
+from edrscope.functions.url import domain_name
+from edrscope.operators import aggregate as agg_ops
+from edrscope.operators import enrich, filters, ranking, shares, validation
 from edrscope.operators.dedup import first_received
 from edrscope.plans import analytics, ingest, models, reports
 from edrscope.plans.materialize import REPORT_INPUTS
 from edrscope.plans.materialize import materialize_report as _materialize_report
 from edrscope.session import register_parquet_tables
 from edrscope.sources.dictionary import read_dictionary
-from edrscope.sources.gateways import gateway_pairs
+from edrscope.sources.gateways import gateway_pairs, read_gateway_xml
 from edrscope.sources.log import read_log, read_log_files
 from edrscope.sources.log import scan_table as _scan_table
 from edrscope.sources.tables import overwrite_partitions, write_table
@@ -123,8 +123,6 @@ def gateway_tonnage_from_xml(
     fmt: str = "orc",
 ) -> DataFrame:
     """Gateway report over ``log_table`` with names from the XML rule file at ``gateway_xml``."""
-    from edrscope.sources.gateways import read_gateway_xml
-
     log = read_log(spark, log_table, reports_inputs("gateway_tonnage"))
     out = reports.run_report("gateway_tonnage", log, gateway_pairs(read_gateway_xml(spark, gateway_xml)))
     write_table(out, table, ["hour"], fmt=fmt)
@@ -301,9 +299,6 @@ def top_k_per_group(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 def leaderboard(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per hour, top domains by hits, downlink bytes and total bytes."""
-    from edrscope.functions.measures import is_success
-    from edrscope.functions.url import domain_name
-
     log = _log(spark, data_dir, ["hour", "http_url", "http_reply_code", "transaction_uplink_bytes",
                                  "transaction_downlink_bytes"])
     rows = log.where(is_success()).withColumn("domain_name", domain_name("http_url")).where(
