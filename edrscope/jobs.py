@@ -357,7 +357,9 @@ def domain_hits_tonnage_by_date(
     """Domain report by UTC date, hour and minute; partitions (event_date, hour) of ``table``
     are replaced by this run's rows."""
     out = analytics.domain_hits_tonnage_by_date(_full_log(spark, data_dir))
-    overwrite_partitions(out, table, ["event_date", "hour"], fmt=fmt)
+    # An (event_date, hour) partition holds sixty minutes of every domain: large enough that
+    # adaptive rebalancing, which splits big partitions over tasks, suits it better.
+    overwrite_partitions(out, table, ["event_date", "hour"], fmt=fmt, aggregated=False)
     return out
 
 
