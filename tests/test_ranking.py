@@ -24,3 +24,15 @@ def test_sliced_rank_matches_window_rank(spark, seed, slices):
         "rank", F.rank().over(Window.partitionBy("hour").orderBy(F.col("total").desc_nulls_last()))
     )
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_one_hot_group_is_spread_over_many_slices(spark):
+    # Made-up data: every row in one group, the case a window partitioned by the key puts in
+    # a single task.
+    df = spark.range(20000).select(F.lit(7).alias("hour"), (F.col("id") % 997).alias("total"))
+    order = [F.col("hour").asc_nulls_first(), F.col("total").desc_nulls_last()]
+    slices = df.repartitionByRange(8, *order).select(F.spark_partition_id().alias("s")).distinct().count()
+    assert slices >= 6
+    ranked = rank_in_group(df, ["hour"], "total", partitions=8)
+    top = ranked.where(F.col("rank") <= 21).select("total", "rank").distinct().orderBy("rank").collect()
+    assert [(r["total"], r["rank"]) for r in top] == [(996, 1), (995, 21)]
