@@ -128,3 +128,22 @@ def test_incremental_report_upserts_by_key_across_runs(spark, feed):
     batch = domain_hits_tonnage(spark.createDataFrame(first + second, EDR_SCHEMA))
     assert got == sorted(map(tuple, batch.collect()), key=repr)
     assert any(r[0] is None for r in got)
+
+
+def test_compacted_changelog_reads_the_same(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from edrscope.streaming.sinks import compact, latest_per_key, write_batch
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    path = str(tmp_path / "log")
+    write_batch(spark.createDataFrame([("a", 1), ("b", 1), (None, 5)], schema), path, 0)
+    write_batch(spark.createDataFrame([("a", 2)], schema), path, 1)
+    before = sorted(map(tuple, latest_per_key(spark, path, ["k"], schema).collect()), key=repr)
+    assert compact(spark, path, ["k"], schema) == 1
+    write_batch(spark.createDataFrame([("b", 3), (None, 6)], schema), path, 2)
+    after = sorted(map(tuple, latest_per_key(spark, path, ["k"], schema).collect()), key=repr)
+    assert before == sorted([("a", 2), ("b", 1), (None, 5)], key=repr)
+    assert after == sorted([("a", 2), ("b", 3), (None, 6)], key=repr)
+    assert compact(spark, path, ["k"], schema) == 2
+    assert sorted(map(tuple, latest_per_key(spark, path, ["k"], schema).collect()), key=repr) == after
