@@ -70,6 +70,7 @@ def start_domain_hits_tonnage(
     lateness: str = DEFAULT_LATENESS,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
     once: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Hits and bytes per domain per event-time minute, late rows counted."""
     rows = _successful_domains(read_feed(spark, feed, files_per_trigger))
@@ -85,7 +86,9 @@ def start_domain_hits_tonnage(
             (F.col("_up") + F.col("_down")).alias("total_bytes"),
         )
     )
-    return _start(agg, "domain_hits_tonnage", checkpoint, "update", batch_writer(output), once)
+    return _start(
+        agg, "domain_hits_tonnage", checkpoint, "update", batch_writer(output, ["window_start", "domain_name"], _DOMAIN_MINUTE, compact_every), once
+    )
 
 
 def read_domain_hits_tonnage(spark: SparkSession, output: str) -> DataFrame:
@@ -114,6 +117,7 @@ def start_gateway_tonnage(
     lateness: str = DEFAULT_LATENESS,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
     once: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Bytes per gateway name and address per event-time hour.
 
@@ -133,7 +137,9 @@ def start_gateway_tonnage(
             (F.col("_up") + F.col("_down")).alias("total_bytes"),
         )
     )
-    return _start(agg, "gateway_tonnage", checkpoint, "update", batch_writer(output), once)
+    return _start(
+        agg, "gateway_tonnage", checkpoint, "update", batch_writer(output, ["window_start", "ggsn_name", "ggsn_ip"], _GATEWAY_HOUR, compact_every), once
+    )
 
 
 def read_gateway_tonnage(spark: SparkSession, output: str) -> DataFrame:
@@ -162,6 +168,7 @@ def start_content_type_contribution(
     lateness: str = DEFAULT_LATENESS,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
     once: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Byte sums per (event-time minute, domain, content category).
 
@@ -180,7 +187,9 @@ def start_content_type_contribution(
         .agg(F.sum(UP).alias("up"), F.sum(DOWN).alias("down"))
         .select(F.col("window.start").alias("window_start"), "domain_name", "content_category", "up", "down")
     )
-    return _start(agg, "content_type_contribution", checkpoint, "update", batch_writer(output), once)
+    return _start(
+        agg, "content_type_contribution", checkpoint, "update", batch_writer(output, ["window_start", "domain_name", "content_category"], _CATEGORY_MINUTE, compact_every), once
+    )
 
 
 def read_content_type_contribution(spark: SparkSession, output: str) -> DataFrame:
@@ -214,6 +223,7 @@ def start_top_subscribers(
     lateness: str = DEFAULT_LATENESS,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
     once: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Byte sums per (event-time hour, subscriber); the leaderboards are ranked on read."""
     rows = read_feed(spark, feed, files_per_trigger).where(F.col("event_time").isNotNull())
@@ -223,7 +233,9 @@ def start_top_subscribers(
         .agg(F.sum(UP).alias("up"), F.sum(DOWN).alias("down"))
         .select(F.col("window.start").alias("window_start"), "radius_user_name", "up", "down")
     )
-    return _start(agg, "top_subscribers", checkpoint, "update", batch_writer(output), once)
+    return _start(
+        agg, "top_subscribers", checkpoint, "update", batch_writer(output, ["window_start", "radius_user_name"], _SUBSCRIBER_HOUR, compact_every), once
+    )
 
 
 def read_top_subscribers(spark: SparkSession, output: str, k: int = 10) -> DataFrame:

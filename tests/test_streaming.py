@@ -147,3 +147,14 @@ def test_compacted_changelog_reads_the_same(spark, tmp_path):
     assert after == sorted([("a", 2), ("b", 3), (None, 6)], key=repr)
     assert compact(spark, path, ["k"], schema) == 2
     assert sorted(map(tuple, latest_per_key(spark, path, ["k"], schema).collect()), key=repr) == after
+
+
+def test_domain_stream_with_automatic_compaction(spark, feed):
+    out, ck = f"{feed.root}/out", f"{feed.root}/ck"
+    for i in range(4):
+        feed.add(f"f{i}", [row(10 * i + j, j, 10 * i + j, source=f"f{i}") for j in range(3)])
+    drain(streams.start_domain_hits_tonnage(spark, feed.landing, out, ck, files_per_trigger=1, compact_every=2))
+    assert os.path.isdir(f"{out}/_snapshots")
+    got = {(r["window_start"].minute, r["domain_name"]): r["hits"]
+           for r in streams.read_domain_hits_tonnage(spark, out).collect()}
+    assert got == {(0, "a.example"): 4, (1, "a.example"): 4, (2, "a.example"): 4}
