@@ -43,3 +43,30 @@ def register_parquet_tables(
     """
     for name in names:
         spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").createOrReplaceTempView(name)
+
+
+_MB = 1 << 20
+_GB = 1 << 30
+
+
+def recommended_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """Session settings for running the jobs over ``input_bytes`` of log on ``cores`` cores.
+
+    * Scans split at 256 MB, so a 100 TB log is about 400,000 read tasks before column pruning.
+    * One shuffle partition per GB of input to start with, at least two per core and at most
+      50,000; adaptive execution then merges small partitions (target 256 MB) and splits
+      skewed ones, so the starting number only has to be large enough.
+    * Skew handling on for joins and rebalanced writes; UTC session time.
+    Apply with ``SparkSession.builder.config(map=...)`` or ``spark.conf.set`` per key.
+    """
+    partitions = min(max(2 * cores, input_bytes // _GB), 50_000)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * _MB),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(256 * _MB),
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.session.timeZone": "UTC",
+    }
