@@ -28,7 +28,13 @@ from edrscope.operators.shares import share_of_total
 from edrscope.plans import ingest
 from edrscope.schema import EDR_COLUMNS, EDR_SCHEMA
 from edrscope.streaming.feed import DEFAULT_FILES_PER_TRIGGER, read_feed
-from edrscope.streaming.sinks import batch_writer, latest_per_key, read_batches, write_batch
+from edrscope.streaming.sinks import (
+    batch_writer,
+    latest_per_key,
+    newest_batch_before,
+    read_batches,
+    write_batch,
+)
 
 # The feed is at most 48 hours late; state is kept a little longer than that.
 DEFAULT_LATENESS = "50 hours"
@@ -443,8 +449,11 @@ def start_late_rows_quarantine(
 
     def route(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        prior = read_batches(spark_, state_path, _WATERMARK_STATE).where(F.col("_batch") < batch_id)
-        carried = prior.agg(F.max("max_event_time").alias("m")).first()["m"]
+        # Each state row is the running maximum, so only the newest earlier one is read.
+        previous = newest_batch_before(spark_, state_path, batch_id)
+        carried = None
+        if previous is not None:
+            carried = spark_.read.schema(_WATERMARK_STATE).parquet(previous).first()["max_event_time"]
         files = batch.groupBy("source_file").agg(
             F.min("ingest_time").alias("_arrival"), F.max("event_time").alias("_max_event")
         )
