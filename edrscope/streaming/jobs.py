@@ -299,7 +299,12 @@ def start_hot_subscriber_alerts(
         batch.persist()
         try:
             write_batch(batch, state_path, batch_id)
-            raised = read_batches(batch.sparkSession, alerts_path, _ALERT).where(F.col("_batch") < batch_id)
+            # Only alerts for windows this batch touches can match; the window filter is pushed
+            # to the Parquet scan, whose statistics skip files of older windows.
+            earliest = batch.agg(F.min("window_start")).first()[0]
+            raised = read_batches(batch.sparkSession, alerts_path, _ALERT).where(
+                (F.col("_batch") < batch_id) & (F.col("window_start") >= F.lit(earliest))
+            )
             new = batch.where(F.col("total_bytes") > threshold).join(
                 raised.select("window_start", "radius_user_name"), ["window_start", "radius_user_name"], "left_anti"
             )
