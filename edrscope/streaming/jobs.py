@@ -333,6 +333,12 @@ def first_received_stream(feed: DataFrame, memory: str = "24 hours") -> DataFram
     own exchange maps every partition onto itself, so the earliest copy is the one kept.
     """
 
+    # Arrival first, then every other column, nulls last: the same order the batch
+    # de-duplication uses, so copies received at the same time resolve the same way.
+    order = ["ingest_time", "source_file"] + [
+        c for c in feed.columns if c not in ("edr_id", "ingest_time", "source_file")
+    ]
+
     def sort_partition(batches):
         # Defined here so it is shipped by value to the Python workers.
         import pyarrow as pa
@@ -340,10 +346,11 @@ def first_received_stream(feed: DataFrame, memory: str = "24 hours") -> DataFram
         collected = list(batches)
         if not collected:
             return
-        table = pa.Table.from_batches(collected).sort_by(
-            [("ingest_time", "ascending"), ("source_file", "ascending")]
+        table = pa.Table.from_batches(collected)
+        indices = pa.compute.sort_indices(
+            table, sort_keys=[(c, "ascending") for c in order], null_placement="at_end"
         )
-        yield from table.to_batches()
+        yield from table.take(indices).to_batches()
 
     ordered = feed.repartition("edr_id").mapInArrow(sort_partition, feed.schema)
     return ordered.withWatermark("ingest_time", memory).dropDuplicatesWithinWatermark(["edr_id"])
