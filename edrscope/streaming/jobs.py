@@ -342,12 +342,13 @@ def first_received_stream(feed: DataFrame, memory: str = "24 hours") -> DataFram
     def sort_partition(batches):
         # Defined here so it is shipped by value to the Python workers.
         import pyarrow as pa
+        import pyarrow.compute as pc
 
         collected = list(batches)
         if not collected:
             return
         table = pa.Table.from_batches(collected)
-        indices = pa.compute.sort_indices(
+        indices = pc.sort_indices(
             table, sort_keys=[(c, "ascending") for c in order], null_placement="at_end"
         )
         yield from table.take(indices).to_batches()
