@@ -21,12 +21,12 @@ from edrscope.operators.dedup import first_received
 from edrscope.plans import analytics, ingest, models, reports
 from edrscope.plans.materialize import REPORT_INPUTS
 from edrscope.plans.materialize import materialize_report as _materialize_report
-from edrscope.session import register_parquet_tables
+from edrscope.session import register_parquet_tables, shared_dir
 from edrscope.sources.dictionary import read_dictionary
 from edrscope.sources.gateways import gateway_pairs, read_gateway_xml
 from edrscope.sources.log import read_log, read_log_files
 from edrscope.sources.log import scan_table as _scan_table
-from edrscope.sources.tables import overwrite_partitions, write_table
+from edrscope.sources.tables import merge_partitions, overwrite_partitions, write_table
 
 LOG = "edr_logs"
 GATEWAYS = "ggsn_config"
@@ -46,6 +46,12 @@ def _unique_table(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+def _computed(report: DataFrame) -> DataFrame:
+    """``report`` with its rows kept in the shared folder, to be both written and returned."""
+    shared_dir(report.sparkSession)
+    return report.checkpoint(eager=True)
+
+
 # ---------------------------------------------------------------- reports written to tables
 
 
@@ -55,7 +61,7 @@ def domain_hits_tonnage(
     """Domain report appended to ``table`` (partitioned by hour, minute); returns its rows."""
     register_parquet_tables(spark, data_dir)
     log = read_log(spark, LOG, reports_inputs("domain_hits_tonnage"))
-    out = reports.run_report("domain_hits_tonnage", log)
+    out = _computed(reports.run_report("domain_hits_tonnage", log))
     write_table(out, table, ["hour", "minute"], fmt=fmt)
     return out
 
@@ -66,7 +72,7 @@ def domain_hits_tonnage_as_written(
     """Domain report with total_bytes as downlink added to itself, appended to ``table``."""
     register_parquet_tables(spark, data_dir)
     log = read_log(spark, LOG, reports_inputs("domain_hits_tonnage"))
-    out = reports.domain_hits_tonnage(log, as_written=True)
+    out = _computed(reports.domain_hits_tonnage(log, as_written=True))
     write_table(out, table, ["hour", "minute"], fmt=fmt)
     return out
 
@@ -77,7 +83,7 @@ def content_type_contribution(
     """Content mix report appended to ``table`` (partitioned by hour, minute)."""
     register_parquet_tables(spark, data_dir)
     log = read_log(spark, LOG, reports_inputs("content_type_contribution"))
-    out = reports.run_report("content_type_contribution", log)
+    out = _computed(reports.run_report("content_type_contribution", log))
     write_table(out, table, ["hour", "minute"], fmt=fmt)
     return out
 
@@ -88,7 +94,7 @@ def content_type_contribution_as_written(
     """Content mix report classifying the reply code, appended to ``table``."""
     register_parquet_tables(spark, data_dir)
     log = read_log(spark, LOG, reports_inputs("content_type_contribution"))
-    out = reports.content_type_contribution(log, as_written=True)
+    out = _computed(reports.content_type_contribution(log, as_written=True))
     write_table(out, table, ["hour", "minute"], fmt=fmt)
     return out
 
@@ -99,7 +105,7 @@ def top_subscribers(
     """Subscriber leaderboards per hour appended to ``table`` (partitioned by hour)."""
     register_parquet_tables(spark, data_dir)
     log = read_log(spark, LOG, reports_inputs("top_subscribers"))
-    out = reports.run_report("top_subscribers", log)
+    out = _computed(reports.run_report("top_subscribers", log))
     write_table(out, table, ["hour"], fmt=fmt)
     return out
 
@@ -110,7 +116,7 @@ def top_subscribers_by_category(
     """Subscriber leaderboards per hour and category appended to ``table``."""
     register_parquet_tables(spark, data_dir)
     log = read_log(spark, LOG, reports_inputs("top_subscribers_by_category"))
-    out = reports.run_report("top_subscribers_by_category", log)
+    out = _computed(reports.run_report("top_subscribers_by_category", log))
     write_table(out, table, ["hour"], fmt=fmt)
     return out
 
@@ -124,7 +130,7 @@ def gateway_tonnage_from_xml(
 ) -> DataFrame:
     """Gateway report over ``log_table`` with names from the XML rule file at ``gateway_xml``."""
     log = read_log(spark, log_table, reports_inputs("gateway_tonnage"))
-    out = reports.run_report("gateway_tonnage", log, gateway_pairs(read_gateway_xml(spark, gateway_xml)))
+    out = _computed(reports.run_report("gateway_tonnage", log, gateway_pairs(read_gateway_xml(spark, gateway_xml))))
     write_table(out, table, ["hour"], fmt=fmt)
     return out
 
@@ -356,7 +362,7 @@ def domain_hits_tonnage_by_date(
 ) -> DataFrame:
     """Domain report by UTC date, hour and minute; partitions (event_date, hour) of ``table``
     are replaced by this run's rows."""
-    out = analytics.domain_hits_tonnage_by_date(_full_log(spark, data_dir))
+    out = _computed(analytics.domain_hits_tonnage_by_date(_full_log(spark, data_dir)))
     # An (event_date, hour) partition holds sixty minutes of every domain: large enough that
     # adaptive rebalancing, which splits big partitions over tasks, suits it better.
     overwrite_partitions(out, table, ["event_date", "hour"], fmt=fmt, aggregated=False)
@@ -467,17 +473,17 @@ def edr_ingest(
     """Load the raw log files into the clean log table and the quarantine.
 
     Files (``source``, by default ``{data_dir}/edr_logs.parquet``; gzipped collector CSV with
-    ``source_format="csv"``) are read with the declared schema. Good records, one per record id,
-    replace the (event_date, hour) partitions of ``table`` they fall in; bad records with their
-    reason replace the ingest-date partitions of ``quarantine_table``. Returns the good records.
+    ``source_format="csv"``) are read with the declared schema. Good records join those that
+    ``table`` already has for their (event_date, hour), one per record id; bad records join
+    ``quarantine_table`` with their reason. Loading a file twice changes nothing. Returns the good
+    records of this load.
     """
     raw = read_log_files(spark, source or f"{data_dir.rstrip('/')}/{LOG}.parquet", fmt=source_format)
     checked = ingest.with_problems(raw)
-    good = ingest.good_records(checked)
-    overwrite_partitions(good, table, ["event_date", "hour"], fmt=fmt, aggregated=False)
-    overwrite_partitions(
-        ingest.bad_records(checked), quarantine_table, ["ingest_date"], fmt=fmt, aggregated=False
-    )
+    good = _computed(ingest.good_records(checked))
+    merge_partitions(good, table, ["event_date", "hour"], ingest.keep_first, fmt, aggregated=False)
+    bad = ingest.bad_records(checked)
+    merge_partitions(bad, quarantine_table, ["ingest_date"], ingest.keep_distinct, fmt, aggregated=False)
     return good
 
 

@@ -2,21 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_MERGES = "_merges"  # folder in a table's location; readers skip names that begin with _
+_DONE = "_APPLIED"
 
 
 def _table_location(spark: SparkSession, table: str) -> str:
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{warehouse}/{table}"
+    """Where a new table belongs: in the folder of its database."""
+    database, _, name = table.replace("`", "").rpartition(".")
+    return f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri.rstrip('/')}/{name}"
+
+
+def _files(spark: SparkSession, location: str):
+    """The Hadoop file system of ``location``, and its path there."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
 def _has_files(spark: SparkSession, location: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and len(fs.listStatus(hadoop_path)) > 0
+    fs, path = _files(spark, location)
+    return fs.exists(path) and any(not f.getPath().getName().startswith("_") for f in fs.listStatus(path))
+
+
+def _side_by_side(writer: DataFrameWriter) -> DataFrameWriter:
+    """Let several writes append to one folder at a time.
+
+    Each write gets a temporary folder of its own and leaves those of others alone when it
+    commits; otherwise the first to commit removes what the others have written so far.
+    """
+    return writer.option("mapreduce.fileoutputcommitter.cleanup.skipped", "true").option(
+        "mapreduce.job.application.attempt.id", str(uuid4().int % (1 << 31))
+    )
 
 
 def _ensure_registered(spark: SparkSession, table: str, fmt: str, location: str | None) -> str | None:
@@ -31,6 +52,7 @@ def _ensure_registered(spark: SparkSession, table: str, fmt: str, location: str
     location = location or _table_location(spark, table)
     if _has_files(spark, location):
         spark.catalog.createTable(table, path=location, source=fmt)
+        _find_partitions(spark, table)
         return None
     return location
 
@@ -75,7 +97,7 @@ def write_table(
         writer = writer.partitionBy(*parts)
     if create_at is not None:
         writer = writer.option("path", create_at)
-    writer.saveAsTable(table)
+    _side_by_side(writer).saveAsTable(table)
 
 
 def overwrite_partitions(
@@ -97,24 +119,75 @@ def overwrite_partitions(
     if create_at is not None:
         write_table(df, table, parts, fmt=fmt, mode="append", path=create_at, aggregated=aggregated)
         return
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()[1]
     columns = spark.table(table).columns
     (
-        _layout(df.select(*columns), parts, aggregated)
-        .write.format(fmt)
+        _side_by_side(_layout(df.select(*columns), parts, aggregated).write.format(fmt))
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
-        .save(location)
+        .save(_described(spark, table, "Location"))
     )
-    _sync_partitions(spark, table)
+    _find_partitions(spark, table)
 
 
-def _sync_partitions(spark: SparkSession, table: str) -> None:
-    """Let the catalog see partitions written by path."""
-    try:
+def _find_partitions(spark: SparkSession, table: str) -> None:
+    """Let the catalog see partitions that were written by path, if it keeps track of them."""
+    if _described(spark, table, "Partition Provider") == "Catalog":
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    except Exception:
-        # Catalogs that do not track partitions list the folder on every read.
-        pass
     spark.catalog.refreshTable(table)
+
+
+def _described(spark: SparkSession, table: str, field: str) -> str | None:
+    row = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(f"col_name = '{field}'").first()
+    return row and row["data_type"]
+
+
+def merge_partitions(
+    rows: DataFrame,
+    table: str,
+    partition_by: Sequence[str],
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    fmt: str = "orc",
+    aggregated: bool = True,
+) -> None:
+    """Replace the partitions that ``rows`` fall in by ``combine(their present rows, rows)``.
+
+    The merged partitions are written beside the table first and put in place afterwards. A run
+    that stops in between loses nothing: the next merge puts the finished part in place before it
+    reads the table. The table is created on first use; one whose files exist but which the
+    catalog has forgotten is registered again. Merges into one table must not overlap in time.
+    """
+    spark, parts = rows.sparkSession, list(partition_by)
+    create_at = _ensure_registered(spark, table, fmt, None)
+    if create_at is not None:
+        empty = spark.createDataFrame([], rows.schema)
+        write_table(combine(empty, rows), table, parts, fmt=fmt, path=create_at, aggregated=aggregated)
+        return
+    location = _described(spark, table, "Location")
+    finish_merges(spark, table, parts, fmt, aggregated)
+    current = spark.table(table)
+    touched = rows.select(*parts).distinct()
+    same = reduce(lambda a, b: a & b, [current[c].eqNullSafe(touched[c]) for c in parts])
+    present = current.join(touched, same, "left_semi")
+    staged = f"{location}/{_MERGES}/{uuid4().hex}"
+    merged = combine(present, rows.select(*current.columns))
+    merged.select(*[merged[f.name].cast(f.dataType) for f in current.schema]).write.parquet(staged)
+    _apply(spark, staged, table, parts, fmt, aggregated)
+    fs, path = _files(spark, staged)
+    fs.delete(path, True)
+
+
+def finish_merges(spark: SparkSession, table: str, parts: list[str], fmt: str, aggregated: bool) -> None:
+    """Put merges in place that an earlier run had written in full but not applied."""
+    fs, path = _files(spark, f"{_described(spark, table, 'Location')}/{_MERGES}")
+    for folder in [f.getPath() for f in fs.listStatus(path)] if fs.exists(path) else []:
+        written, done = (fs.exists(_files(spark, f"{folder}/{name}")[1]) for name in ("_SUCCESS", _DONE))
+        if written and not done:
+            _apply(spark, str(folder), table, parts, fmt, aggregated)
+
+
+def _apply(spark: SparkSession, staged: str, table: str, parts: list[str], fmt: str, aggregated: bool) -> None:
+    merged = spark.read.schema(spark.table(table).schema).parquet(staged)
+    overwrite_partitions(merged, table, parts, fmt=fmt, aggregated=aggregated)
+    fs, marker = _files(spark, f"{staged}/{_DONE}")
+    fs.create(marker).close()

@@ -19,18 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from edrscope.functions.measures import DOWN, UP, is_success
 from edrscope.functions.url import domain_name
-from edrscope.session import shared_dir
-from edrscope.sources.tables import overwrite_partitions, write_table
+from edrscope.sources.tables import merge_partitions
 from edrscope.streaming.feed import DEFAULT_FILES_PER_TRIGGER, read_feed
 
 REPORT_KEYS = ("hour", "minute", "domain_name")
 REPORT_PARTITIONS = ("hour", "minute")
 
 
-def _null_safe(left: DataFrame, right: DataFrame, columns: Sequence[str]):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
-
-
 def upsert_partitions(
     updates: DataFrame,
     table: str,
@@ -40,21 +35,14 @@ def upsert_partitions(
 ) -> None:
     """Insert or replace ``updates`` rows in ``table`` by ``keys`` (null keys match null).
 
-    Only partitions that ``updates`` touches are read and rewritten. The merged rows are
-    checkpointed before the rewrite so the write does not read the files it replaces.
+    Only partitions that ``updates`` touches are read and rewritten.
     """
-    spark = updates.sparkSession
-    if not spark.catalog.tableExists(table):
-        write_table(updates, table, list(partition_by), fmt=fmt)
-        return
-    current = spark.table(table)
-    touched = updates.select(*partition_by).distinct()
-    affected = current.join(touched, _null_safe(current, touched, partition_by), "left_semi")
-    replaced = updates.select(*keys)
-    kept = affected.join(replaced, _null_safe(affected, replaced, keys), "left_anti")
-    shared_dir(spark)
-    merged = kept.unionByName(updates.select(*current.columns)).checkpoint(eager=True)
-    overwrite_partitions(merged, table, list(partition_by), fmt=fmt)
+
+    def replace(present: DataFrame, new: DataFrame) -> DataFrame:
+        same = reduce(lambda a, b: a & b, [present[c].eqNullSafe(new[c]) for c in keys])
+        return present.join(new, same, "left_anti").unionByName(new)
+
+    merge_partitions(updates, table, partition_by, replace, fmt)
 
 
 def start_incremental_domain_report(

@@ -2,11 +2,15 @@
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
 
 from edrscope import jobs
 from edrscope.plans import reports
 from edrscope.sources.log import read_log
-from edrscope.sources.tables import overwrite_partitions, write_table
+from edrscope.sources import tables
+from edrscope.sources.tables import merge_partitions, overwrite_partitions, write_table
 
 
 def _report(spark, data_root):
@@ -83,3 +87,49 @@ def test_ingest_quarantines_with_reasons(spark, data_root):
     assert "missing_event_time" in reasons and "bad_reply_code" in reasons
     jobs.edr_ingest(spark, path, table=clean, quarantine_table=quarantine)
     assert spark.table(clean).count() == good.count()
+
+
+def test_appends_side_by_side_keep_every_row(spark):
+    table = _name("parallel")
+    rows = spark.range(4000).selectExpr("id", "id % 7 AS part")
+    write_table(rows, table, ["part"])
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda _: write_table(rows, table, ["part"]), range(3)))
+    assert spark.table(table).count() == 4 * 4000
+
+
+def test_a_table_lands_in_its_database(spark):
+    database = _name("reports")
+    spark.sql(f"CREATE DATABASE {database}")
+    write_table(spark.range(3).selectExpr("id", "1 AS part"), f"{database}.t1", ["part"])
+    assert f"/{database}.db/t1" in _location(spark, f"{database}.t1")
+
+
+def _merge(spark, table, rows):
+    new = spark.createDataFrame(rows, "id long, value long, part long")
+    merge_partitions(new, table, ["part"], lambda present, new: present.join(new, "id", "left_anti").unionByName(new))
+
+
+def test_merge_survives_a_stop_and_a_forgotten_table(spark, monkeypatch):
+    table = _name("merged")
+    _merge(spark, table, [(1, 10, 0), (2, 20, 0), (3, 30, 1)])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(tables, "overwrite_partitions", None)  # stops after the merged rows are staged
+        with pytest.raises(TypeError):
+            _merge(spark, table, [(2, 21, 0)])
+    _merge(spark, table, [(4, 40, 1)])
+    spark.sql(f"DROP TABLE {table}")
+    _merge(spark, table, [(4, 41, 1)])
+    assert sorted(map(tuple, spark.table(table).collect())) == [(1, 10, 0), (2, 21, 0), (3, 30, 1), (4, 41, 1)]
+
+
+def test_a_later_load_keeps_earlier_records(spark, data_root, tmp_path):
+    clean, quarantine = _name("clean"), _name("quarantine")
+    log = spark.read.parquet(f"{data_root}/sf0.001/edr_logs.parquet").where("http_reply_code = 200 AND hour = 9 AND minute IS NOT NULL")
+    first = log.where("event_time IS NOT NULL").orderBy("edr_id").limit(12)
+    first.where("edr_id % 2 = 0").write.parquet(str(tmp_path / "early"))
+    first.write.parquet(str(tmp_path / "late"))
+    for name in ("early", "late", "early"):
+        jobs.edr_ingest(spark, "", clean, quarantine, source=str(tmp_path / name))
+    bad = spark.table(quarantine).select("edr_id").distinct().count()
+    assert spark.table(clean).count() + bad == first.select("edr_id").distinct().count()
