@@ -16,11 +16,11 @@ def first_received(
     """One row per ``key``: the copy that arrived first (earliest ``order``), columns unchanged.
 
     Remaining ties are broken by the other columns in order, nulls last, so the copy kept is
-    the same on every run. ``row_number() == 1`` over the key lets Spark keep only each map
-    task's first copy before the shuffle, so repeated records are dropped early.
+    the same on every run. Few records repeat, so rows are dealt by key first and sorted once,
+    after the shuffle.
     """
     tie_breakers = [c for c in df.columns if c != key and c not in order]
     w = Window.partitionBy(key).orderBy(
         *[F.col(c).asc_nulls_last() for c in [*order, *tie_breakers]]
     )
-    return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+    return df.repartition(key).withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from edrscope import jobs
 from edrscope.functions import content_category, domain_fallback, domain_name, share_pct
 from edrscope.operators import leaderboard
 from edrscope.plans import reports
@@ -232,3 +233,15 @@ def test_top_k_respects_null_metric_and_null_key(spark):
     assert got == sorted([(None, "a", 1), (1, "c", 1), (1, "d", 1)], key=repr)
     ranked = bag(top_k_per_group(df, ["hour"], "total", 5).where(F.col("hour").isNull()).select("n", "rank"))
     assert ranked == [("a", 1), ("b", 2)]
+
+
+def test_sessions_do_not_depend_on_adaptive_execution(spark, data_root):
+    def found():
+        return sorted(map(str, jobs.subscriber_sessions(spark, f"{data_root}/sf0.001").collect()))
+
+    adaptive = found()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert found() == adaptive
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
