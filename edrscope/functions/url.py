@@ -33,3 +33,11 @@ def domain_fallback(url: Column | str) -> Column:
     """
     parts = url_parts(url)
     return F.when(F.size(parts) > 2, F.get(parts, 2)).otherwise(F.get(parts, 0))
+
+
+def site(url: Column | str) -> Column:
+    """Lower-case host of ``url`` without scheme, user info, port and path; null when there is none."""
+    after_scheme = F.regexp_replace(_col(url), "^(?i)(https?:)?//", "")
+    authority = F.regexp_extract(after_scheme, "^[^/?#]*", 0)
+    host = F.substring_index(F.substring_index(authority, "@", -1), ":", 1)
+    return F.nullif(F.lower(host), F.lit(""))

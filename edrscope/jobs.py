@@ -18,8 +18,9 @@ from edrscope.functions.url import domain_name
 from edrscope.operators import aggregate as agg_ops
 from edrscope.operators import enrich, filters, ranking, shares, validation
 from edrscope.operators.dedup import first_received
-from edrscope.plans import analytics, ingest, models, reports
+from edrscope.plans import analytics, behaviour, ingest, models, operations, reports
 from edrscope.plans.materialize import REPORT_INPUTS
+from edrscope.plans.materialize import extend_original_tables as _extend_original_tables
 from edrscope.plans.materialize import materialize_report as _materialize_report
 from edrscope.session import register_parquet_tables, shared_dir
 from edrscope.sources.dictionary import read_dictionary
@@ -155,6 +156,12 @@ def materialize_report(
     return _materialize_report(spark, report, source_table, table, gateway_xml, fmt, mode)
 
 
+def extend_original_tables(spark: SparkSession, data_dir: str, database: str) -> DataFrame:
+    """Append all five reports, under their older definitions, to their tables in ``database``."""
+    log = _log(spark, data_dir, sorted({c for columns in REPORT_INPUTS.values() for c in columns}))
+    return _extend_original_tables(log, _pairs(spark), read_dictionary(spark, DICTIONARY), database)
+
+
 def sink_partitioned_append(
     spark: SparkSession, data_dir: str, table: str | None = None, fmt: str = "orc"
 ) -> DataFrame:
@@ -449,6 +456,36 @@ def sample_edr_by_hour(spark: SparkSession, data_dir: str, fraction: float = 0.0
     return analytics.sample_by_hour(_full_log(spark, data_dir), fraction, seed)
 
 
+def gateway_busy_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gateway's busiest sixty minutes of every day."""
+    return operations.gateway_busy_hour(_full_log(spark, data_dir), _pairs(spark))
+
+
+def report_readiness(spark: SparkSession, data_dir: str, percent: float = 99) -> DataFrame:
+    """When enough of each hour's records had arrived to publish its reports."""
+    return operations.report_readiness(_full_log(spark, data_dir), percent)
+
+
+def pseudonymised_log_export(spark: SparkSession, data_dir: str, secret: str) -> DataFrame:
+    """The log without names and pages, for outside analysts."""
+    return operations.pseudonymised_log(_full_log(spark, data_dir), secret)
+
+
+def daily_quota_breaches(spark: SparkSession, data_dir: str, quota: int = 1_000_000) -> DataFrame:
+    """When each subscriber used up the daily allowance."""
+    return behaviour.daily_quota_breaches(_full_log(spark, data_dir), quota)
+
+
+def domain_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each domain is followed by each other domain."""
+    return behaviour.domain_transitions(_full_log(spark, data_dir))
+
+
+def subscriber_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers active again, by first day and days since."""
+    return behaviour.subscriber_retention(_full_log(spark, data_dir))
+
+
 def gateway_config_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every problem found in the gateway rules."""
     register_parquet_tables(spark, data_dir)

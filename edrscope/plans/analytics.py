@@ -13,7 +13,7 @@ from edrscope.functions.content import content_category, is_application, keyword
 from edrscope.functions.measures import DOWN, UP, is_success, reply_class, share_pct, tonnage
 from edrscope.functions.time import utc_date, utc_hour, utc_minute
 from edrscope.functions.url import domain_name
-from edrscope.operators.dedup import first_received
+from edrscope.operators.dedup import received_once
 from edrscope.operators.enrich import with_gateway
 from edrscope.operators.joins import join_dimension
 from edrscope.operators.sampling import bernoulli_sample
@@ -26,19 +26,6 @@ from edrscope.sources.dictionary import dictionary_lookup
 
 SUBSCRIBER = "radius_user_name"
 
-# Columns read by the analyses that count each record once, in the order that breaks ties
-# between copies received at the same time (after ingest_time and source_file).
-_USAGE_COLUMNS = ("edr_id", "ingest_time", "source_file", "event_time", SUBSCRIBER, "http_url",
-                  "http_reply_code", UP, DOWN)
-_VOLUME_COLUMNS = ("edr_id", "ingest_time", "source_file", "event_time", SUBSCRIBER, UP, DOWN)
-_SESSION_COLUMNS = ("edr_id", "ingest_time", "source_file", "event_time", SUBSCRIBER, "http_url", UP, DOWN)
-
-
-def _once(log: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """First-received copy of each record, reading only ``columns``."""
-    return first_received(log.select(*columns))
-
-
 def _known_domain(log: DataFrame) -> DataFrame:
     return log.withColumn("domain_name", domain_name("http_url")).where(F.col("domain_name") != "")
 
@@ -136,7 +123,7 @@ def top_subscribers_by_date(log: DataFrame, k: int = 10) -> DataFrame:
 
 def subscriber_daily_usage(log: DataFrame) -> DataFrame:
     """Per subscriber and UTC day, over de-duplicated records: counts, bytes, domains, span."""
-    rows = _once(log, _USAGE_COLUMNS).where(F.col(SUBSCRIBER).isNotNull() & F.col("event_time").isNotNull())
+    rows = received_once(log, "event_time", SUBSCRIBER, "http_url", "http_reply_code", UP, DOWN).where(F.col(SUBSCRIBER).isNotNull() & F.col("event_time").isNotNull())
     d = domain_name("http_url")
     return (
         rows.withColumn("event_date", utc_date("event_time"))
@@ -171,7 +158,7 @@ def heavy_subscribers(log: DataFrame, percent: float = 1.0) -> DataFrame:
     over the candidates only. Null totals rank last and qualify only when fewer than cut
     subscribers have a total.
     """
-    rows = _once(log, _VOLUME_COLUMNS).where(F.col(SUBSCRIBER).isNotNull() & F.col("event_time").isNotNull())
+    rows = received_once(log, "event_time", SUBSCRIBER, UP, DOWN).where(F.col(SUBSCRIBER).isNotNull() & F.col("event_time").isNotNull())
     totals = rows.withColumn("event_date", utc_date("event_time")).groupBy("event_date", SUBSCRIBER).agg(
         tonnage().alias("total_bytes")
     )
@@ -244,7 +231,7 @@ def gateway_hourly_load_share(log: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def subscriber_sessions(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions of each subscriber over de-duplicated records, split by ``gap_seconds`` of silence."""
-    rows = _once(log, _SESSION_COLUMNS).withColumn("domain_name", domain_name("http_url"))
+    rows = received_once(log, "event_time", SUBSCRIBER, "http_url", UP, DOWN).withColumn("domain_name", domain_name("http_url"))
     out = sessions(rows, SUBSCRIBER, "event_time", gap_seconds, item="domain_name")
     return out.select(
         SUBSCRIBER, "session_start", "session_end", "records", "total_bytes",

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from edrscope.plans.reports import REPORTS, run_report
+from edrscope.session import shared_dir
+from edrscope.sources.dictionary import read_dictionary
 from edrscope.sources.gateways import gateway_pairs, read_gateway_xml
 from edrscope.sources.log import read_log
 from edrscope.sources.tables import write_table
@@ -58,13 +61,16 @@ def materialize_report(
     gateway_xml: str | None = None,
     fmt: str = "orc",
     mode: str = "append",
+    dictionary: str | None = None,
+    as_written: bool = False,
 ) -> DataFrame:
     """Run ``report`` over log table ``source_table`` and write it to ``table``.
 
     The destination is created if missing and partitioned by the report's partition columns
     (hour and minute for the domain and content reports, hour for the others). In append mode
-    a second run over the same input doubles every row. Returns one row: report, table_name,
-    rows_written.
+    a second run over the same input doubles every row. ``dictionary`` names a content dictionary
+    table; ``as_written`` selects the older definitions (see :mod:`edrscope.plans.reports`). Returns
+    one row: report, table_name, rows_written.
     """
     if report not in REPORTS:
         raise ValueError(f"unknown report {report!r}; one of {sorted(REPORTS)}")
@@ -72,7 +78,8 @@ def materialize_report(
         raise ValueError("gateway_tonnage needs the gateway rule file (gateway_xml)")
     log = read_log(spark, source_table, REPORT_INPUTS[report])
     pairs = gateway_pairs(read_gateway_xml(spark, gateway_xml)) if report == "gateway_tonnage" else None
-    rows = write_counted(run_report(report, log, pairs), table, REPORTS[report].partition_by, fmt, mode)
+    listed = read_dictionary(spark, dictionary) if dictionary else None
+    rows = write_counted(run_report(report, log, pairs, listed, as_written), table, REPORTS[report].partition_by, fmt, mode)
     return spark.createDataFrame([(report, table, rows)], SUMMARY_SCHEMA)
 
 
@@ -83,6 +90,8 @@ def materialize_all_reports(
     tables: dict[str, str] | None = None,
     fmt: str = "orc",
     mode: str = "append",
+    dictionary: str | None = None,
+    as_written: bool = False,
 ) -> DataFrame:
     """Write all five reports from one snapshot of the log; one summary row per report.
 
@@ -90,17 +99,19 @@ def materialize_all_reports(
     snapshot. Its columns for all reports are kept on the executors (memory, spilling to local
     disk) after the first report reads them; a lost executor's part is recomputed from the
     same files, and nothing is copied to shared storage. If a report fails the job stops and
-    names it; tables already written are left as they are.
+    names it; tables already written are left as they are. ``dictionary`` and ``as_written`` are
+    those of :func:`materialize_report`.
     """
     tables = {**{name: spec.table for name, spec in REPORTS.items()}, **(tables or {})}
     needed = sorted({c for cols in REPORT_INPUTS.values() for c in cols})
     snapshot = read_log(spark, source_table, needed).persist(StorageLevel.MEMORY_AND_DISK)
     pairs = gateway_pairs(read_gateway_xml(spark, gateway_xml))
+    listed = read_dictionary(spark, dictionary) if dictionary else None
     summary = []
     try:
         for name, spec in REPORTS.items():
             try:
-                out = run_report(name, snapshot, pairs if name == "gateway_tonnage" else None)
+                out = run_report(name, snapshot, pairs, listed, as_written)
                 rows = write_counted(out, tables[name], spec.partition_by, fmt, mode)
             except Exception as exc:
                 raise RuntimeError(f"report {name} failed: {exc}") from exc
@@ -108,3 +119,37 @@ def materialize_all_reports(
     finally:
         snapshot.unpersist()
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
+
+
+def _control_total(report: str) -> Column:
+    """Aggregate that receivers recompute to check a load: bytes, or names in all three lists."""
+    if "total_bytes" in REPORTS[report].columns:
+        return F.sum("total_bytes")
+    if "tonnage_per_domain" in REPORTS[report].columns:
+        return F.sum("tonnage_per_domain")
+    return F.sum(sum((F.size(c) for c in REPORTS[report].columns[-3:]), F.lit(0)))
+
+
+def extend_original_tables(log: DataFrame, pairs: DataFrame, dictionary: DataFrame, database: str) -> DataFrame:
+    """Append all five reports, under their older definitions, to their ORC tables in ``database``.
+
+    Missing tables are created in the database's own location; earlier rows stay. The domain and
+    content reports are the as-written ones, and the leaderboards by category look application
+    types up in ``dictionary``. All reports are computed before the first is written, so a dictionary
+    key with two categories, say, leaves every table as it was. Returns table_name, hour,
+    rows_written and control_total for every table and hour that got rows.
+    """
+    shared_dir(log.sparkSession)
+    rows = {
+        name: run_report(name, log, pairs, dictionary, as_written=True).checkpoint(eager=True) for name in REPORTS
+    }
+    summaries = []
+    for name, report in rows.items():
+        spec = REPORTS[name]
+        write_table(report, f"{database}.{spec.table}", spec.partition_by)
+        summaries.append(
+            report.groupBy(F.lit(spec.table).alias("table_name"), "hour").agg(
+                F.count(F.lit(1)).alias("rows_written"), _control_total(name).cast("bigint").alias("control_total")
+            )
+        )
+    return reduce(DataFrame.unionByName, summaries)

@@ -7,6 +7,9 @@ Two reports have an ``as_written`` switch for their legacy definitions, so table
 them can be extended consistently: the domain report's total as downlink bytes added to
 themselves, and the content report classifying the reply code instead of the content type.
 The default is the evident intent.
+
+Two reports take a ``dictionary`` (see :mod:`edrscope.sources.dictionary`): application types then
+get the category listed for exactly their value, and rows with an unlisted one are left out.
 """
 
 from __future__ import annotations
@@ -17,16 +20,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edrscope.functions.content import content_category
 from edrscope.functions.measures import DOWN, UP, is_success, tonnage
 from edrscope.functions.url import domain_name
-from edrscope.operators.enrich import with_gateway
+from edrscope.operators.enrich import with_content_category, with_content_category_exact, with_gateway
 from edrscope.operators.ranking import leaderboard
 from edrscope.operators.shares import share_of_total
 
 SUBSCRIBER = "radius_user_name"
 
 
+def _with_category(rows: DataFrame, dictionary: DataFrame | None) -> DataFrame:
+    return with_content_category(rows) if dictionary is None else with_content_category_exact(rows, dictionary)
+
+
 def domain_hits_tonnage(
     log: DataFrame, as_written: bool = False, time_keys: Sequence[str] = ("hour", "minute")
 ) -> DataFrame:
@@ -46,7 +52,10 @@ def domain_hits_tonnage(
 
 
 def content_type_contribution(
-    log: DataFrame, as_written: bool = False, time_keys: Sequence[str] = ("hour", "minute")
+    log: DataFrame,
+    as_written: bool = False,
+    time_keys: Sequence[str] = ("hour", "minute"),
+    dictionary: DataFrame | None = None,
 ) -> DataFrame:
     """Each content category's percentage of its domain's bytes per (hour, minute, domain).
 
@@ -54,16 +63,16 @@ def content_type_contribution(
     sums the non-null category tonnages of the domain; ``contribution_per_domain`` is the rounded
     share. With ``as_written`` the category is the reply code as text.
     """
-    category = (
-        F.col("http_reply_code").cast("string") if as_written else content_category("http_content_type")
-    )
-    rows = (
+    known = (
         log.where(is_success())
         .where(F.col("http_url").isNotNull() & F.col("http_content_type").isNotNull())
         .withColumn("domain_name", domain_name("http_url"))
-        .withColumn("content_category", category)
-        .where((F.col("domain_name") != "") & (F.col("content_category") != ""))
+        .where(F.col("domain_name") != "")
     )
+    if as_written:
+        rows = known.withColumn("content_category", F.col("http_reply_code").cast("string"))
+    else:
+        rows = _with_category(known, dictionary).where(F.col("content_category") != "")
     per_category = rows.groupBy(*time_keys, "domain_name", "content_category").agg(
         tonnage().alias("_t")
     )
@@ -108,18 +117,15 @@ def top_subscribers(log: DataFrame, k: int = 10, time_keys: Sequence[str] = ("ho
 
 
 def top_subscribers_by_category(
-    log: DataFrame, k: int = 5, time_keys: Sequence[str] = ("hour",)
+    log: DataFrame, k: int = 5, time_keys: Sequence[str] = ("hour",), dictionary: DataFrame | None = None
 ) -> DataFrame:
     """Per hour and content category, the top-``k`` subscribers by upload, download and hits.
 
     Rows: 2xx with a non-null content type and known category. The column names say top10 for
     compatibility with existing report tables although the default cut is 5.
     """
-    rows = (
-        log.where(is_success() & F.col("http_content_type").isNotNull())
-        .withColumn("content_category", content_category("http_content_type"))
-        .where(F.col("content_category") != "")
-    )
+    known = log.where(is_success() & F.col("http_content_type").isNotNull())
+    rows = _with_category(known, dictionary).where(F.col("content_category") != "")
     per_subscriber = rows.groupBy(*time_keys, "content_category", SUBSCRIBER).agg(
         F.sum(UP).alias("up"), F.sum(DOWN).alias("down"), F.count(F.lit(1)).alias("hits")
     )
@@ -189,16 +195,25 @@ REPORTS: dict[str, ReportSpec] = {
 }
 
 
-def run_report(name: str, log: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """Run report ``name`` over ``log``; ``pairs`` are the gateway pairs for gateway_tonnage."""
+def run_report(
+    name: str,
+    log: DataFrame,
+    pairs: DataFrame | None = None,
+    dictionary: DataFrame | None = None,
+    as_written: bool = False,
+) -> DataFrame:
+    """Run report ``name`` over ``log``; ``pairs`` are the gateway pairs for gateway_tonnage.
+
+    ``dictionary`` and ``as_written`` matter only to the reports that have them.
+    """
     if name == "domain_hits_tonnage":
-        out = domain_hits_tonnage(log)
+        out = domain_hits_tonnage(log, as_written)
     elif name == "content_type_contribution":
-        out = content_type_contribution(log)
+        out = content_type_contribution(log, as_written, dictionary=dictionary)
     elif name == "top_subscribers":
         out = top_subscribers(log)
     elif name == "top_subscribers_by_category":
-        out = top_subscribers_by_category(log)
+        out = top_subscribers_by_category(log, dictionary=dictionary)
     elif name == "gateway_tonnage":
         if pairs is None:
             raise ValueError("gateway_tonnage needs the gateway pairs")
