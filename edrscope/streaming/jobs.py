@@ -5,13 +5,15 @@ Each ``start_*`` function starts a query over the collector feed at ``feed`` wit
 (``availableNow``), and running it again later with the same checkpoint picks up only new
 files. Each ``read_*`` function returns the job's current result from its output folder.
 
-Aggregating streams keep their state keyed by event-time window with a watermark of
-``lateness`` behind the latest event seen, so rows up to that late are counted and older
-state is dropped. They emit updated groups each batch into a latest-per-key changelog.
+Aggregating streams keep no state and drop no row: each batch writes the sums of its own rows,
+and the batches are added up when the result is read. A record counts however late it arrives, and
+one with a clock far ahead has no influence on others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,23 +25,19 @@ from edrscope.functions.time import utc_date
 from edrscope.functions.url import domain_name
 from edrscope.operators.enrich import with_gateway
 from edrscope.operators.ranking import leaderboard
-from edrscope.operators.sessions import sessions_from_buckets
+from edrscope.operators.sessions import bucket_items, bucket_summaries, sessions_from_buckets
 from edrscope.operators.shares import share_of_total
 from edrscope.plans import ingest
 from edrscope.schema import EDR_COLUMNS, EDR_SCHEMA
 from edrscope.streaming.feed import DEFAULT_FILES_PER_TRIGGER, read_feed
 from edrscope.streaming.sinks import (
     batch_writer,
-    latest_per_key,
     newest_batch_before,
     read_batches,
+    totals_per_key,
     write_batch,
 )
 
-# The feed is at most 48 hours late; state is kept a little longer than that.
-DEFAULT_LATENESS = "50 hours"
-
-
 def _start(df: DataFrame, name: str, checkpoint: str, mode: str, sink, once: bool = True) -> StreamingQuery:
     writer = df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
     if once:
@@ -47,6 +45,16 @@ def _start(df: DataFrame, name: str, checkpoint: str, mode: str, sink, once: boo
     return writer.foreachBatch(sink).start()
 
 
+def _byte_sums(length: str, *keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Sums of a batch's bytes each way per event-time window of ``length`` and ``keys``."""
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        sums = batch.groupBy(F.window("event_time", length), *keys).agg(F.sum(UP).alias("up"), F.sum(DOWN).alias("down"))
+        return sums.select(F.col("window.start").alias("window_start"), *keys, "up", "down")
+
+    return summarise
+
+
 def _successful_domains(feed: DataFrame) -> DataFrame:
     return (
         feed.where(F.col("event_time").isNotNull() & is_success())
@@ -63,9 +71,11 @@ _DOMAIN_MINUTE = T.StructType(
         T.StructField("window_end", T.TimestampType()),
         T.StructField("domain_name", T.StringType()),
         T.StructField("hits", T.LongType()),
-        T.StructField("total_bytes", T.LongType()),
+        T.StructField("up", T.LongType()),
+        T.StructField("down", T.LongType()),
     ]
 )
+_DOMAIN_KEYS = ["window_start", "window_end", "domain_name"]
 
 
 def start_domain_hits_tonnage(
@@ -73,33 +83,29 @@ def start_domain_hits_tonnage(
     feed: str,
     output: str,
     checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
     once: bool = True,
     compact_every: int | None = None,
 ) -> StreamingQuery:
     """Hits and bytes per domain per event-time minute, late rows counted."""
-    rows = _successful_domains(read_feed(spark, feed, files_per_trigger))
-    agg = (
-        rows.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 minute"), "domain_name")
-        .agg(F.count(F.lit(1)).alias("hits"), F.sum(UP).alias("_up"), F.sum(DOWN).alias("_down"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "domain_name",
-            "hits",
-            (F.col("_up") + F.col("_down")).alias("total_bytes"),
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        sums = batch.groupBy(F.window("event_time", "1 minute"), "domain_name").agg(
+            F.count(F.lit(1)).alias("hits"), F.sum(UP).alias("up"), F.sum(DOWN).alias("down")
+        )
+        return sums.select(
+            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "domain_name", "hits", "up", "down"
         )
-    )
-    return _start(
-        agg, "domain_hits_tonnage", checkpoint, "update", batch_writer(output, ["window_start", "domain_name"], _DOMAIN_MINUTE, compact_every), once
-    )
+
+    rows = _successful_domains(read_feed(spark, feed, files_per_trigger))
+    sink = batch_writer(output, summarise, _DOMAIN_KEYS, _DOMAIN_MINUTE, compact_every)
+    return _start(rows, "domain_hits_tonnage", checkpoint, "append", sink, once)
 
 
 def read_domain_hits_tonnage(spark: SparkSession, output: str) -> DataFrame:
     """Current hits and bytes per (window_start, domain_name)."""
-    return latest_per_key(spark, output, ["window_start", "domain_name"], _DOMAIN_MINUTE)
+    sums = totals_per_key(spark, output, _DOMAIN_KEYS, _DOMAIN_MINUTE)
+    return sums.select(*_DOMAIN_KEYS, "hits", (F.col("up") + F.col("down")).alias("total_bytes"))
 
 
 # ------------------------------------------------------------------ gateway bytes
@@ -109,9 +115,11 @@ _GATEWAY_HOUR = T.StructType(
         T.StructField("window_start", T.TimestampType()),
         T.StructField("ggsn_name", T.StringType()),
         T.StructField("ggsn_ip", T.StringType()),
-        T.StructField("total_bytes", T.LongType()),
+        T.StructField("up", T.LongType()),
+        T.StructField("down", T.LongType()),
     ]
 )
+_GATEWAY_KEYS = ["window_start", "ggsn_name", "ggsn_ip"]
 
 
 def start_gateway_tonnage(
@@ -120,7 +128,6 @@ def start_gateway_tonnage(
     pairs: DataFrame,
     output: str,
     checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
     once: bool = True,
     compact_every: int | None = None,
@@ -132,25 +139,14 @@ def start_gateway_tonnage(
     """
     rows = read_feed(spark, feed, files_per_trigger).where(F.col("event_time").isNotNull())
     matched = with_gateway(rows.select("event_time", "ggsn_ip", UP, DOWN), pairs)
-    agg = (
-        matched.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 hour"), "ggsn_name", "ggsn_ip")
-        .agg(F.sum(UP).alias("_up"), F.sum(DOWN).alias("_down"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            "ggsn_name",
-            "ggsn_ip",
-            (F.col("_up") + F.col("_down")).alias("total_bytes"),
-        )
-    )
-    return _start(
-        agg, "gateway_tonnage", checkpoint, "update", batch_writer(output, ["window_start", "ggsn_name", "ggsn_ip"], _GATEWAY_HOUR, compact_every), once
-    )
+    sink = batch_writer(output, _byte_sums("1 hour", "ggsn_name", "ggsn_ip"), _GATEWAY_KEYS, _GATEWAY_HOUR, compact_every)
+    return _start(matched, "gateway_tonnage", checkpoint, "append", sink, once)
 
 
 def read_gateway_tonnage(spark: SparkSession, output: str) -> DataFrame:
     """Current bytes per (window_start, ggsn_name, ggsn_ip)."""
-    return latest_per_key(spark, output, ["window_start", "ggsn_name", "ggsn_ip"], _GATEWAY_HOUR)
+    sums = totals_per_key(spark, output, _GATEWAY_KEYS, _GATEWAY_HOUR)
+    return sums.select(*_GATEWAY_KEYS, (F.col("up") + F.col("down")).alias("total_bytes"))
 
 
 # ------------------------------------------------------------------ content mix
@@ -164,6 +160,7 @@ _CATEGORY_MINUTE = T.StructType(
         T.StructField("down", T.LongType()),
     ]
 )
+_CATEGORY_KEYS = ["window_start", "domain_name", "content_category"]
 
 
 def start_content_type_contribution(
@@ -171,7 +168,6 @@ def start_content_type_contribution(
     feed: str,
     output: str,
     checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
     once: bool = True,
     compact_every: int | None = None,
@@ -187,20 +183,14 @@ def start_content_type_contribution(
         .withColumn("content_category", content_category("http_content_type"))
         .where(F.col("content_category") != "")
     )
-    agg = (
-        rows.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 minute"), "domain_name", "content_category")
-        .agg(F.sum(UP).alias("up"), F.sum(DOWN).alias("down"))
-        .select(F.col("window.start").alias("window_start"), "domain_name", "content_category", "up", "down")
-    )
-    return _start(
-        agg, "content_type_contribution", checkpoint, "update", batch_writer(output, ["window_start", "domain_name", "content_category"], _CATEGORY_MINUTE, compact_every), once
-    )
+    sums = _byte_sums("1 minute", "domain_name", "content_category")
+    sink = batch_writer(output, sums, _CATEGORY_KEYS, _CATEGORY_MINUTE, compact_every)
+    return _start(rows, "content_type_contribution", checkpoint, "append", sink, once)
 
 
 def read_content_type_contribution(spark: SparkSession, output: str) -> DataFrame:
     """Each category's rounded share of its domain's bytes per window, from the current sums."""
-    sums = latest_per_key(spark, output, ["window_start", "domain_name", "content_category"], _CATEGORY_MINUTE)
+    sums = totals_per_key(spark, output, _CATEGORY_KEYS, _CATEGORY_MINUTE)
     t = sums.withColumn("_t", F.col("up") + F.col("down"))
     shared = share_of_total(t, ["window_start", "domain_name"], "_t", "tonnage_per_domain", "contribution_per_domain")
     return shared.select(
@@ -219,6 +209,7 @@ _SUBSCRIBER_HOUR = T.StructType(
         T.StructField("down", T.LongType()),
     ]
 )
+_SUBSCRIBER_KEYS = ["window_start", "radius_user_name"]
 
 
 def start_top_subscribers(
@@ -226,27 +217,19 @@ def start_top_subscribers(
     feed: str,
     output: str,
     checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
     once: bool = True,
     compact_every: int | None = None,
 ) -> StreamingQuery:
     """Byte sums per (event-time hour, subscriber); the leaderboards are ranked on read."""
     rows = read_feed(spark, feed, files_per_trigger).where(F.col("event_time").isNotNull())
-    agg = (
-        rows.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 hour"), "radius_user_name")
-        .agg(F.sum(UP).alias("up"), F.sum(DOWN).alias("down"))
-        .select(F.col("window.start").alias("window_start"), "radius_user_name", "up", "down")
-    )
-    return _start(
-        agg, "top_subscribers", checkpoint, "update", batch_writer(output, ["window_start", "radius_user_name"], _SUBSCRIBER_HOUR, compact_every), once
-    )
+    sink = batch_writer(output, _byte_sums("1 hour", "radius_user_name"), _SUBSCRIBER_KEYS, _SUBSCRIBER_HOUR, compact_every)
+    return _start(rows, "top_subscribers", checkpoint, "append", sink, once)
 
 
 def read_top_subscribers(spark: SparkSession, output: str, k: int = 10) -> DataFrame:
     """Per hour window, the top-``k`` subscribers by upload, download and total bytes, ties kept."""
-    sums = latest_per_key(spark, output, ["window_start", "radius_user_name"], _SUBSCRIBER_HOUR)
+    sums = totals_per_key(spark, output, _SUBSCRIBER_KEYS, _SUBSCRIBER_HOUR)
     totals = sums.withColumn("total", F.col("up") + F.col("down"))
     return leaderboard(
         totals,
@@ -275,49 +258,41 @@ def start_hot_subscriber_alerts(
     output: str,
     checkpoint: str,
     threshold: int = DEFAULT_ALERT_BYTES,
-    lateness: str = DEFAULT_LATENESS,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
     once: bool = True,
 ) -> StreamingQuery:
     """Bytes per subscriber per five-minute window; windows over ``threshold`` raise alerts.
 
-    Every update is kept in ``output/state``; a window's first crossing of the threshold is
+    Each batch's sums are kept in ``output/state``; a window's first crossing of the threshold is
     appended once to ``output/alerts``.
     """
     rows = read_feed(spark, feed, files_per_trigger).where(
         F.col("radius_user_name").isNotNull() & F.col("event_time").isNotNull()
     )
-    agg = (
-        rows.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "5 minutes"), "radius_user_name")
-        .agg(F.sum(F.coalesce(F.col(UP), F.lit(0)) + F.coalesce(F.col(DOWN), F.lit(0))).alias("total_bytes"))
-        .select(F.col("window.start").alias("window_start"), "radius_user_name", "total_bytes")
-    )
     state_path, alerts_path = f"{output}/state", f"{output}/alerts"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(batch, state_path, batch_id)
-            # Only alerts for windows this batch touches can match; the window filter is pushed
-            # to the Parquet scan, whose statistics skip files of older windows.
-            earliest = batch.agg(F.min("window_start")).first()[0]
-            raised = read_batches(batch.sparkSession, alerts_path, _ALERT).where(
-                (F.col("_batch") < batch_id) & (F.col("window_start") >= F.lit(earliest))
-            )
-            new = batch.where(F.col("total_bytes") > threshold).join(
-                raised.select("window_start", "radius_user_name"), ["window_start", "radius_user_name"], "left_anti"
-            )
-            write_batch(new, alerts_path, batch_id)
-        finally:
-            batch.unpersist()
+        carried = F.coalesce(F.col(UP), F.lit(0)) + F.coalesce(F.col(DOWN), F.lit(0))
+        sums = batch.groupBy(F.window("event_time", "5 minutes"), "radius_user_name").agg(F.sum(carried).alias("total_bytes"))
+        write_batch(sums.select(F.col("window.start").alias("window_start"), "radius_user_name", "total_bytes"), state_path, batch_id)
+        # Only windows this batch touches can cross the threshold now. The filter on time reaches
+        # the Parquet scan, whose statistics skip files of older windows.
+        touched = read_batches(batch.sparkSession, state_path, _ALERT).where(F.col("_batch") == batch_id)
+        earliest = touched.agg(F.min("window_start")).first()[0]
+        recent = F.col("window_start") >= F.lit(earliest)
+        raised = read_batches(batch.sparkSession, alerts_path, _ALERT).where((F.col("_batch") < batch_id) & recent)
+        over = totals_per_key(batch.sparkSession, state_path, _SUBSCRIBER_KEYS, _ALERT).where(
+            recent & (F.col("total_bytes") > threshold)
+        )
+        new = over.join(touched.select(*_SUBSCRIBER_KEYS), _SUBSCRIBER_KEYS, "left_semi")
+        write_batch(new.join(raised.select(*_SUBSCRIBER_KEYS), _SUBSCRIBER_KEYS, "left_anti"), alerts_path, batch_id)
 
-    return _start(agg, "hot_subscriber_alerts", checkpoint, "update", sink, once)
+    return _start(rows, "hot_subscriber_alerts", checkpoint, "append", sink, once)
 
 
 def read_hot_subscriber_alerts(spark: SparkSession, output: str, threshold: int = DEFAULT_ALERT_BYTES) -> DataFrame:
     """Windows whose current total is over ``threshold``: one row per window and subscriber."""
-    current = latest_per_key(spark, f"{output}/state", ["window_start", "radius_user_name"], _ALERT)
+    current = totals_per_key(spark, f"{output}/state", _SUBSCRIBER_KEYS, _ALERT)
     return current.where(F.col("total_bytes") > threshold)
 
 
@@ -527,6 +502,7 @@ _BUCKET_ITEM = T.StructType(
         T.StructField("domain_name", T.StringType()),
     ]
 )
+_BUCKET_KEYS = ["radius_user_name", "_bucket"]
 SESSION_GAP_SECONDS = 1800
 
 
@@ -535,7 +511,6 @@ def start_subscriber_sessions(
     deduplicated: str,
     output: str,
     checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
     once: bool = True,
 ) -> list[StreamingQuery]:
@@ -544,41 +519,19 @@ def start_subscriber_sessions(
     Reads the de-duplicated feed written by :func:`start_edr_dedup`. Sessions are assembled
     from the buckets when read, so a late row falling into or between sessions merges them.
     """
-    rows = (
-        read_feed(spark, deduplicated, files_per_trigger)
-        .where(F.col("radius_user_name").isNotNull() & F.col("event_time").isNotNull())
-        .withWatermark("event_time", lateness)
-    )
-    gap = f"{SESSION_GAP_SECONDS} seconds"
-    bucket = (F.unix_micros(F.col("window.start")) / (SESSION_GAP_SECONDS * 1_000_000)).cast("long")
-    buckets = (
-        rows.groupBy("radius_user_name", F.window("event_time", gap))
-        .agg(
-            F.min("event_time").alias("_first"),
-            F.max("event_time").alias("_last"),
-            F.count(F.lit(1)).alias("_records"),
-            F.sum(UP).alias("_up"),
-            F.sum(DOWN).alias("_down"),
-        )
-        .select("radius_user_name", bucket.alias("_bucket"), "_first", "_last", "_records", "_up", "_down")
-    )
-    items = (
-        rows.withColumn("domain_name", domain_name("http_url"))
-        .where(F.col("domain_name") != "")
-        .groupBy("radius_user_name", F.window("event_time", gap), "domain_name")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select("radius_user_name", bucket.alias("_bucket"), "domain_name")
-    )
+    rows = read_feed(spark, deduplicated, files_per_trigger).withColumn("domain_name", domain_name("http_url"))
+    buckets = batch_writer(f"{output}/buckets", bucket_summaries, _BUCKET_KEYS, _BUCKET)
+    items = batch_writer(f"{output}/domains", bucket_items, _BUCKET_ITEM.names, _BUCKET_ITEM)
     return [
-        _start(buckets, "session_buckets", f"{checkpoint}/buckets", "update", batch_writer(f"{output}/buckets"), once),
-        _start(items, "session_domains", f"{checkpoint}/domains", "update", batch_writer(f"{output}/domains"), once),
+        _start(rows, "session_buckets", f"{checkpoint}/buckets", "append", buckets, once),
+        _start(rows, "session_domains", f"{checkpoint}/domains", "append", items, once),
     ]
 
 
 def read_subscriber_sessions(spark: SparkSession, output: str) -> DataFrame:
     """Sessions assembled from the current bucket summaries and distinct domains."""
-    buckets = latest_per_key(spark, f"{output}/buckets", ["radius_user_name", "_bucket"], _BUCKET)
-    items = latest_per_key(spark, f"{output}/domains", ["radius_user_name", "_bucket", "domain_name"], _BUCKET_ITEM)
+    buckets = totals_per_key(spark, f"{output}/buckets", _BUCKET_KEYS, _BUCKET)
+    items = totals_per_key(spark, f"{output}/domains", _BUCKET_ITEM.names, _BUCKET_ITEM)
     out = sessions_from_buckets(buckets, items, "radius_user_name", SESSION_GAP_SECONDS, "domain_name")
     return out.select(
         "radius_user_name", "session_start", "session_end", "records", "total_bytes",

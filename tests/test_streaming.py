@@ -58,6 +58,26 @@ def test_domain_report_counts_late_rows_once_across_restarts(spark, feed):
     assert got == {(0, "a.example"): (2, None), (1, "a.example"): (1, 11), (0, "b.example"): (1, 11)}
 
 
+def test_a_clock_far_ahead_does_not_silence_later_rows(spark, feed):
+    out, ck = f"{feed.root}/out", f"{feed.root}/ck"
+    month = 30 * 24 * 60
+    feed.add("f1", [row(1, 0, 1), row(2, month, 1)])
+    feed.add("f2", [row(3, 0, 2)])
+    feed.add("f3", [row(4, 0, 3)])
+    drain(streams.start_domain_hits_tonnage(spark, feed.landing, out, ck, files_per_trigger=1, compact_every=2))
+    hits = {r["window_start"]: r["hits"] for r in streams.read_domain_hits_tonnage(spark, out).collect()}
+    assert hits == {T0: 3, T0 + dt.timedelta(minutes=month): 1}
+
+
+def test_an_alert_adds_up_batches_and_is_raised_once(spark, feed):
+    out, ck = f"{feed.root}/out", f"{feed.root}/ck"
+    for i in range(4):
+        feed.add(f"f{i}", [row(i, 0, i, up=0, down=40)])
+    drain(streams.start_hot_subscriber_alerts(spark, feed.landing, out, ck, threshold=100, files_per_trigger=1))
+    assert [r["total_bytes"] for r in spark.read.parquet(f"{out}/alerts").collect()] == [120]
+    assert [r["total_bytes"] for r in streams.read_hot_subscriber_alerts(spark, out, 100).collect()] == [160]
+
+
 def test_dedup_keeps_first_received_copy_within_one_batch(spark, feed):
     out, ck = f"{feed.root}/out", f"{feed.root}/ck"
     # Made-up re-sends: the same record ids arrive again in a later file of the same batch.
@@ -130,23 +150,23 @@ def test_incremental_report_upserts_by_key_across_runs(spark, feed):
     assert any(r[0] is None for r in got)
 
 
-def test_compacted_changelog_reads_the_same(spark, tmp_path):
+def test_compacted_sums_reads_the_same(spark, tmp_path):
     from pyspark.sql import types as T
 
-    from edrscope.streaming.sinks import compact, latest_per_key, write_batch
+    from edrscope.streaming.sinks import compact, totals_per_key, write_batch
 
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
     path = str(tmp_path / "log")
     write_batch(spark.createDataFrame([("a", 1), ("b", 1), (None, 5)], schema), path, 0)
     write_batch(spark.createDataFrame([("a", 2)], schema), path, 1)
-    before = sorted(map(tuple, latest_per_key(spark, path, ["k"], schema).collect()), key=repr)
+    before = sorted(map(tuple, totals_per_key(spark, path, ["k"], schema).collect()), key=repr)
     assert compact(spark, path, ["k"], schema) == 1
     write_batch(spark.createDataFrame([("b", 3), (None, 6)], schema), path, 2)
-    after = sorted(map(tuple, latest_per_key(spark, path, ["k"], schema).collect()), key=repr)
-    assert before == sorted([("a", 2), ("b", 1), (None, 5)], key=repr)
-    assert after == sorted([("a", 2), ("b", 3), (None, 6)], key=repr)
+    after = sorted(map(tuple, totals_per_key(spark, path, ["k"], schema).collect()), key=repr)
+    assert before == sorted([("a", 3), ("b", 1), (None, 5)], key=repr)
+    assert after == sorted([("a", 3), ("b", 4), (None, 11)], key=repr)
     assert compact(spark, path, ["k"], schema) == 2
-    assert sorted(map(tuple, latest_per_key(spark, path, ["k"], schema).collect()), key=repr) == after
+    assert sorted(map(tuple, totals_per_key(spark, path, ["k"], schema).collect()), key=repr) == after
 
 
 def test_domain_stream_with_automatic_compaction(spark, feed):
