@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from edrscope.schema import EDR_SCHEMA, REPORT_COLUMNS
 
@@ -33,9 +34,21 @@ def scan_table(spark: SparkSession, table: str) -> DataFrame:
     return read_log(spark, table, REPORT_COLUMNS)
 
 
-# Reader options for collector CSV files: a header line, ISO timestamps, and values that do not
-# parse kept as nulls (so validation can quarantine the record) rather than failing the load.
-CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
+RAW_RECORD = "raw_record"
+
+# Reader options for collector CSV files: a header line and ISO timestamps. A value that does not
+# parse is null, and the record's line is kept in RAW_RECORD, so validation can quarantine it.
+CSV_OPTIONS = {
+    "header": "true",
+    "mode": "PERMISSIVE",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
+    "columnNameOfCorruptRecord": RAW_RECORD,
+}
+
+
+def file_schema(fmt: str) -> T.StructType:
+    """Declared schema of log files; CSV files have the line of records that break it besides."""
+    return T.StructType([*EDR_SCHEMA, T.StructField(RAW_RECORD, T.StringType())]) if fmt == "csv" else EDR_SCHEMA
 
 
 def read_log_files(
@@ -48,4 +61,4 @@ def read_log_files(
     are read as they are.
     """
     opts = {**(CSV_OPTIONS if fmt == "csv" else {}), **(options or {})}
-    return spark.read.format(fmt).schema(EDR_SCHEMA).options(**opts).load(path)
+    return spark.read.format(fmt).schema(file_schema(fmt)).options(**opts).load(path)

@@ -29,6 +29,7 @@ from edrscope.operators.sessions import bucket_items, bucket_summaries, sessions
 from edrscope.operators.shares import share_of_total
 from edrscope.plans import ingest
 from edrscope.schema import EDR_COLUMNS, EDR_SCHEMA
+from edrscope.sources.log import RAW_RECORD
 from edrscope.streaming.feed import DEFAULT_FILES_PER_TRIGGER, read_feed
 from edrscope.streaming.sinks import (
     batch_writer,
@@ -362,7 +363,12 @@ def read_parquet_output(spark: SparkSession, output: str, schema: T.StructType =
 
 INGESTED_SCHEMA = T.StructType([*EDR_SCHEMA.fields, T.StructField("event_date", T.DateType())])
 QUARANTINE_SCHEMA = T.StructType(
-    [*EDR_SCHEMA.fields, T.StructField("reason", T.StringType()), T.StructField("ingest_date", T.DateType())]
+    [
+        *EDR_SCHEMA.fields,
+        T.StructField(RAW_RECORD, T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("ingest_date", T.DateType()),
+    ]
 )
 
 
@@ -382,9 +388,7 @@ def start_ingest(
     good = first_received_stream(checked.where(F.size("problems") == 0).select(*EDR_COLUMNS)).withColumn(
         "event_date", utc_date("event_time")
     )
-    bad = checked.where(F.size("problems") > 0).select(
-        *EDR_COLUMNS, F.array_join("problems", ",").alias("reason"), utc_date("ingest_time").alias("ingest_date")
-    )
+    bad = ingest.bad_records(checked)
     queries = []
     for name, df, path, parts in (
         ("ingest_clean", good, table_path, ["event_date", "hour"]),
