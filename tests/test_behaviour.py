@@ -6,7 +6,7 @@ import hmac
 
 import pytest
 
-from edrscope.plans import behaviour, operations
+from edrscope.plans import analytics, behaviour, operations
 from edrscope.schema import EDR_SCHEMA
 
 DAY = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
@@ -105,3 +105,12 @@ def test_export_hides_names_and_pages(spark):
     assert sorted(map(str, (r["site"] for r in rows))) == sorted(map(str, urls.values()))
     with pytest.raises(ValueError):
         operations.pseudonymised_log(log, "")
+
+
+def test_a_gateway_hour_far_from_its_usual_traffic_is_flagged(spark):
+    log = make_log(spark, *[usage(at(24 * day + 5), 1210 if day == 7 else 10, ggsn_ip="1") for day in range(12)])
+    pairs = spark.createDataFrame([("g", "1")], "ggsn_name string, ggsn_ip string")
+    (row,) = analytics.gateway_tonnage_anomalies(log, pairs).collect()
+    # Eleven days of 10 bytes and one of 1210: mean 110, deviation 100 * sqrt(11).
+    assert (row["event_date"], row["hour"], row["tonnage"], row["mean"]) == (at(24 * 7).date(), 5, 1210, 110.0)
+    assert row["z"] == pytest.approx(11**0.5)
