@@ -1,8 +1,8 @@
 """Personal data in texts: fixed formats plus identifiers found by bootstrapping from their context.
 
 E-mail and IP addresses, card and phone numbers are found by format. They seed a graph that ties
-every identifier-like token to the lexical patterns around it (the words beside it, its own
-prefix). Patterns are scored by the share of their tokens that are known, tokens by their best
+each of them, as a whole, and every identifier-like token to the lexical patterns around it (the
+words beside it, its own prefix). Patterns are scored by the share of their tokens that are known, tokens by their best
 pattern, for a few rounds; tokens that end up with a high score are new identifiers.
 
 All of it runs as built-in functions. Texts are read once; the rounds work on the tokens alone.
@@ -58,7 +58,7 @@ def find_spans(text: Column, pattern: str) -> Column:
     """Leftmost matches that don't overlap: array of struct(start, end, value, before, after).
 
     ``start`` and ``end`` (exclusive) count code points; ``before`` and ``after`` are the text up
-    to the neighbouring match.
+    to and with the neighbouring match.
     """
 
     def place(parts: Column) -> Column:
@@ -72,8 +72,8 @@ def find_spans(text: Column, pattern: str) -> Column:
                     (F.get(ends, i) - F.length(v)).alias("start"),
                     F.get(ends, i).alias("end"),
                     v.alias("value"),
-                    F.get(gaps, i).alias("before"),
-                    F.get(gaps, i + 1).alias("after"),
+                    F.concat(F.coalesce(F.get(values, i - 1), F.lit("")), F.get(gaps, i)).alias("before"),
+                    F.concat(F.get(gaps, i + 1), F.coalesce(F.get(values, i + 1), F.lit(""))).alias("after"),
                 ),
             ),
         )
@@ -94,36 +94,42 @@ def _valid(kind: str, value: Column) -> Column:
     }[kind]
 
 
+def _described(s: Column) -> list[Column]:
+    """Place, hash and lexical patterns of a match."""
+    before = F.right(s["before"], F.lit(_NEARBY))
+    left = F.regexp_extract(before, r"(\S+)\s*[^\s\"'(]*$", 1)
+    right = F.regexp_extract(F.left(s["after"], F.lit(_NEARBY)), r"^\S*\s+(\S+)", 1)
+    glued = F.concat(F.regexp_extract(before, r"([^\s\"'(]*)$", 1), s["value"])
+    prefix = F.regexp_extract(glued, r"^([^\s0-9=:]+[=:])", 1)
+    patterns = F.array(F.concat(F.lower(left), F.lit(" _")), F.concat(F.lit("_ "), F.lower(right)), F.concat(prefix, F.lit("_")))
+    return [
+        s["start"].alias("start"),
+        s["end"].alias("end"),
+        F.xxhash64(s["value"]).alias("token"),
+        F.filter(patterns, lambda p: ~p.isin(" _", "_ ", "_")).alias("patterns"),
+    ]
+
+
 def formatted_spans(text: Column) -> Column:
-    """Spans of the fixed formats: array of struct(kind, start, end), kind as place in ``KINDS``."""
+    """Spans of the fixed formats with the lexical patterns around them.
+
+    Array of struct(kind, start, end, token, patterns), kind as place in ``KINDS``.
+    """
     digit = text.rlike("[0-9]")
     present = {"email": F.contains(text, F.lit("@")), "ip": digit, "card": digit, "phone": F.contains(text, F.lit("+"))}
-    none = F.array().cast("array<struct<kind:int,start:bigint,end:bigint>>")
+    none = F.array().cast("array<struct<kind:int,start:bigint,end:bigint,token:bigint,patterns:array<string>>>")
 
     def of(kind: str) -> Column:
         valid = F.filter(F.when(present[kind], find_spans(text, _FORMATS[kind])), lambda s: _valid(kind, s["value"]))
         number = F.lit(KINDS.index(kind)).alias("kind")
-        return F.coalesce(F.transform(valid, lambda s: F.struct(number, s["start"].alias("start"), s["end"].alias("end"))), none)
+        return F.coalesce(F.transform(valid, lambda s: F.struct(number, *_described(s))), none)
 
     return F.concat(*[of(kind) for kind in _FORMATS])
 
 
 def _tokens(text: Column) -> Column:
     """Identifier-like tokens with the lexical patterns they stand in."""
-
-    def described(s: Column) -> Column:
-        left = F.regexp_extract(F.right(s["before"], F.lit(_NEARBY)), r"(\S+)\s*$", 1)
-        right = F.regexp_extract(F.left(s["after"], F.lit(_NEARBY)), r"^\S*\s+(\S+)", 1)
-        prefix = F.regexp_extract(s["value"], r"^([^\s0-9=:]+[=:])", 1)
-        patterns = F.array(F.concat(F.lower(left), F.lit(" _")), F.concat(F.lit("_ "), F.lower(right)), F.concat(prefix, F.lit("_")))
-        return F.struct(
-            s["start"].alias("start"),
-            s["end"].alias("end"),
-            F.xxhash64(s["value"]).alias("token"),
-            F.filter(patterns, lambda p: ~p.isin(" _", "_ ", "_")).alias("patterns"),
-        )
-
-    return F.transform(F.when(text.rlike("[0-9]"), find_spans(text, _TOKEN)), described)
+    return F.transform(F.when(text.rlike("[0-9]"), find_spans(text, _TOKEN)), lambda s: F.struct(*_described(s)))
 
 
 def score_tokens(edges: DataFrame, rounds: int = 3, least_tokens: int = 3) -> DataFrame:
@@ -160,8 +166,8 @@ def find_personal_data(documents: DataFrame, least_score: float = 0.5, rounds: i
     """
     text = F.coalesce("text", F.lit(""))
     facts = staged(
-        documents.select("doc_id", F.xxhash64(text).alias("text_hash"), formatted_spans(text).alias("spans"), _tokens(text).alias("tokens"))
-    )
+        documents.select("doc_id", F.xxhash64(text).alias("text_hash"), formatted_spans(text).alias("known"), _tokens(text).alias("tokens"))
+    ).withColumn("spans", F.transform("known", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
     row = ["doc_id", "text_hash"]
     nothing = F.lit(None)
     marks = (
@@ -178,12 +184,14 @@ def find_personal_data(documents: DataFrame, least_score: float = 0.5, rounds: i
         F.min("known_start").over(order.rangeBetween(0, Window.unboundedFollowing)) < F.col("end")
     )
     tokens = staged(
-        marks.withColumn("known", F.coalesce(covered, F.lit(False))).filter(F.col("token").isNotNull()).drop("known_start", "known_end")
+        marks.withColumn("covered", F.coalesce(covered, F.lit(False)))
+        .filter(F.col("token").isNotNull() & ~F.col("covered"))
+        .drop("covered", "known_start", "known_end")
     )
-    scores = score_tokens(tokens.select("token", F.explode("patterns").alias("pattern"), "known"), rounds)
+    seeds = facts.select(F.explode("known").alias("s")).select("s.token", F.explode("s.patterns").alias("pattern"), F.lit(True).alias("known"))
+    scores = score_tokens(seeds.union(tokens.select("token", F.explode("patterns").alias("pattern"), F.lit(False))), rounds)
     found = (
-        tokens.filter(~F.col("known"))
-        .join(scores.filter(F.col("score") >= least_score), "token")
+        tokens.join(scores.filter(F.col("score") >= least_score), "token")
         .groupBy(*row)
         .agg(F.collect_set(F.struct(F.lit(KINDS.index("identifier")).alias("kind"), "start", "end")).alias("more"))
     )

@@ -44,3 +44,18 @@ def test_contexts_of_known_data_reveal_other_identifiers(spark):
     assert masked[0] == "please contact <email> today"
     assert masked[50] == "please contact <identifier> today"
     assert masked[51] == rows[-2][1] and masked[52] is None
+
+
+def test_whole_spans_of_every_format_are_known_instances(spark):
+    """Addresses without digits and numbers in groups teach their contexts; all are made up for the test."""
+    names = ["anna.lee", "bo.chan", "cy.dahl", "di.evans"]
+    cards = ["4111 1111 1111 1111", "5500 0000 0000 0004", "3400 0000 0000 0000 00", "6011 0000 0000 0004"]
+    phones = [f"+44 20 7946 095{i}" for i in range(4)]
+    texts = [f"please contact {n}@corp.example today" for n in names] + [f"charge card {c} now" for c in cards]
+    texts += [f"ring line {p} soon" for p in phones]
+    unseen = ["please contact ZX-9981-QT today", "charge card QQ-7712-AB now", "ring line WW-5513-CD soon", "model KK-1000-AB sold"]
+    rows = [(i, text, "") for i, text in enumerate([*texts, *unseen])]
+    masked = {r.doc_id: r.text for r in mask_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [masked[len(texts) + i] for i in range(4)] == [
+        "please contact <identifier> today", "charge card <identifier> now", "ring line <identifier> soon", unseen[3],
+    ]
