@@ -5,7 +5,11 @@ each of them, as a whole, and every identifier-like token to the lexical pattern
 words beside it, its own prefix). Patterns are scored by the share of their tokens that are known, tokens by their best
 pattern, for a few rounds; tokens that end up with a high score are new identifiers.
 
-All of it runs as built-in functions. Texts are read once; the rounds work on the tokens alone.
+Patterns that stay trusted when the ordinary words in their place are counted too also propose
+whatever else stands there: short codes, names without a digit, numbers written in groups. Those
+are reported only where they stand in such a place, since elsewhere they may be ordinary words.
+
+All of it runs as built-in functions. The rounds work on the tokens alone.
 Null texts count as empty and have no spans. Repeated rows each get the same spans. An empty table
 gives an empty result; extra columns are not read.
 """
@@ -31,6 +35,10 @@ _FORMATS = {
 }
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _TOKEN = r"(?<![^\s\"'(])(?=[^\s0-9]*+[0-9])[^\s\"'(]\S{6,}[^\s.,;:!?)\"']"  # 8 or more characters with a digit
+_CHUNK = r"[^\s\"'(]\S*(?<![.,;:!?)\"'])"
+_NUMBERED = rf"(?=[^\s0-9]*+[0-9]){_CHUNK}"
+#: A word, or groups with digits such as those of an account number, with short groups of capitals in between.
+_UNIT = rf"(?<![^\s\"'(])(?:{_NUMBERED}(?: (?:[A-Z]{{1,6}} )?{_NUMBERED})*+|{_CHUNK})"
 _NEARBY = 64  # characters searched for the word beside a token
 
 
@@ -133,7 +141,7 @@ def _tokens(text: Column) -> Column:
 
 
 def score_tokens(edges: DataFrame, rounds: int = 3, least_tokens: int = 3) -> DataFrame:
-    """``(token, score)`` of the tokens of ``edges`` (token, pattern, known) that are not known.
+    """``(token, pattern, score, known)``: the distinct ``edges`` (token, pattern, known) with their token's score.
 
     A pattern's score is the mean score of its distinct tokens, with one unknown token added;
     patterns with fewer than ``least_tokens`` known tokens say nothing. A token's score is that
@@ -154,15 +162,86 @@ def score_tokens(edges: DataFrame, rounds: int = 3, least_tokens: int = 3) -> Da
                 "token", "pattern", F.greatest("known", F.coalesce("best", F.lit(0.0))).alias("score"), "known"
             )
         )
-    return scores.groupBy("token").agg(F.max("known").alias("known"), F.max("score").alias("score")).filter("known = 0").select("token", "score")
+    return scores
+
+
+def _replaced(text: Column, spans: Column) -> Column:
+    """``text`` with each of ``spans`` replaced by its kind; those that overlap an earlier one are part of it."""
+    names = F.array(*[F.lit(f"<{kind}>") for kind in KINDS])
+
+    def replaced(by_start: Column) -> Column:
+        def piece(s: Column, i: Column) -> Column:
+            following = F.coalesce(F.get(by_start, i + 1)["start"], F.length(text).cast("bigint"))
+            kept = F.substring(text, (s["end"] + 1).cast("int"), F.greatest(following - s["end"], F.lit(0)).cast("int"))
+            inside = F.coalesce(F.get(by_start, i - 1)["end"] > s["start"], F.lit(False))
+            return F.concat(F.when(inside, "").otherwise(F.get(names, s["kind"])), kept)
+
+        first = F.substring(text, F.lit(1), F.get(by_start, F.lit(0))["start"].cast("int"))
+        return F.concat(first, F.array_join(F.transform(by_start, piece), ""))
+
+    by_start = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    return F.when(F.size(spans) > 0, bound(by_start, replaced)).otherwise(text)
+
+
+def _places(documents: DataFrame, text: Column) -> DataFrame:
+    """``(text_hash, pattern, word)``: every word of the texts in each pattern around it."""
+    words = documents.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), F.split(text, r"\s+").alias("words"))
+    pairs = words.select("text_hash", F.explode(F.arrays_zip("words", F.slice("words", F.lit(2), F.size("words")).alias("next"))).alias("p")).select(
+        "text_hash", F.col("p.words").alias("word"), F.col("p.next").alias("next")
+    )
+    own = F.when(
+        F.contains(F.col("word"), F.lit("=")) | F.contains(F.col("word"), F.lit(":")),
+        F.concat(F.regexp_extract("word", r"^[\"'(]*([^\s0-9=:]+[=:])\S", 1), F.lit("_")),
+    )
+    places = F.array(
+        F.struct(F.concat(F.lower("word"), F.lit(" _")).alias("pattern"), F.col("next").alias("word")),
+        F.struct(F.concat(F.lit("_ "), F.lower("next")).alias("pattern"), F.col("word").alias("word")),
+        F.struct(own.alias("pattern"), F.col("word").alias("word")),
+    )
+    return pairs.select("text_hash", F.explode(places).alias("p")).select("text_hash", "p.pattern", "p.word").filter("pattern is not null and word <> ''")
+
+
+def propose_spans(documents: DataFrame, scores: DataFrame, least_score: float, least_tokens: int = 3) -> DataFrame:
+    """``(text_hash, proposed)``: what stands in the places of trusted patterns, as array of struct(kind, start, end).
+
+    ``scores`` is what ``score_tokens`` returns. Here a pattern's score also counts the distinct
+    other words in its place as unknown, so that places of ordinary words propose nothing.
+    """
+    text = F.coalesce("text", F.lit(""))
+    patterns = staged(
+        scores.groupBy("pattern")
+        .agg(F.sum("score").alias("sum"), F.count("*").alias("tokens"), F.sum((F.col("score") > 0.5).cast("int")).alias("backing"))
+        .filter((F.col("backing") >= least_tokens) & (F.col("sum") / (F.col("tokens") + 1) >= least_score))
+    )
+    known = F.contains(F.col("word"), F.lit("<")) & F.col("word").rlike("<(?:" + "|".join(_FORMATS) + ")>")
+    scored = known | ((F.length("word") >= 8) & F.col("word").rlike("[0-9]"))
+    trusted = staged(
+        _places(documents, _replaced(text, formatted_spans(text)))
+        .join(patterns, "pattern")
+        .groupBy("pattern", "sum", "tokens")
+        .agg(F.approx_count_distinct(F.when(~scored, F.col("word"))).alias("others"))
+        .filter(F.col("sum") / (F.col("tokens") + F.col("others") + 1) >= least_score)
+        .select("pattern")
+    )
+    near = staged(_places(documents, text).join(trusted, "pattern").groupBy("text_hash").agg(F.collect_set("pattern").alias("near")))
+    number = F.lit(KINDS.index("identifier")).alias("kind")
+    units = F.transform(find_spans(text, _UNIT), lambda s: F.struct(*_described(s)))
+    inside = F.filter(units, lambda u: F.arrays_overlap(u["patterns"], F.col("near")))
+    return (
+        documents.withColumn("text_hash", F.xxhash64(text))
+        .select("text_hash", "text")
+        .join(near, "text_hash")
+        .select("text_hash", F.transform(inside, lambda u: F.struct(number, u["start"].alias("start"), u["end"].alias("end"))).alias("proposed"))
+        .dropDuplicates(["text_hash"])
+    )
 
 
 def find_personal_data(documents: DataFrame, least_score: float = 0.5, rounds: int = 3) -> DataFrame:
     """``(doc_id, text_hash, spans)`` for each row of ``documents`` (doc_id, text).
 
     ``spans`` is an array of struct(kind, start, end) sorted by kind (place in ``KINDS``), then
-    start, in code points with the end exclusive. ``text_hash`` is the xxhash64 of the text. Tokens
-    of other kinds are reported from a score of ``least_score`` on.
+    start, in code points with the end exclusive. ``text_hash`` is the xxhash64 of the text.
+    Identifiers are reported from a score of ``least_score`` on.
     """
     text = F.coalesce("text", F.lit(""))
     facts = staged(
@@ -189,14 +268,21 @@ def find_personal_data(documents: DataFrame, least_score: float = 0.5, rounds: i
         .drop("covered", "known_start", "known_end")
     )
     seeds = facts.select(F.explode("known").alias("s")).select("s.token", F.explode("s.patterns").alias("pattern"), F.lit(True).alias("known"))
-    scores = score_tokens(seeds.union(tokens.select("token", F.explode("patterns").alias("pattern"), F.lit(False))), rounds)
+    edges = score_tokens(seeds.union(tokens.select("token", F.explode("patterns").alias("pattern"), F.lit(False))), rounds)
+    scores = edges.groupBy("token").agg(F.max("known").alias("known"), F.max("score").alias("score")).filter("known = 0").select("token", "score")
     found = (
         tokens.join(scores.filter(F.col("score") >= least_score), "token")
         .groupBy(*row)
         .agg(F.collect_set(F.struct(F.lit(KINDS.index("identifier")).alias("kind"), "start", "end")).alias("more"))
     )
-    spans = F.sort_array(F.when(F.col("more").isNull(), F.col("spans")).otherwise(F.concat("spans", "more")))
-    return facts.join(found, row, "left").select("doc_id", "text_hash", spans.alias("spans"))
+    none = F.array().cast("array<struct<kind:int,start:bigint,end:bigint>>")
+    free = F.filter(
+        F.coalesce("proposed", none),
+        lambda p: ~F.exists("spans", lambda s: (s["start"] < p["end"]) & (p["start"] < s["end"])),
+    )
+    spans = F.sort_array(F.concat("spans", F.array_union(F.coalesce("more", none), free)))
+    proposed = propose_spans(documents, edges, least_score)
+    return facts.join(found, row, "left").join(proposed, "text_hash", "left").select("doc_id", "text_hash", spans.alias("spans"))
 
 
 def describe_spans(spans: Column) -> Column:
@@ -211,20 +297,7 @@ def mask_personal_data(documents: DataFrame, **options: float) -> DataFrame:
     Spans that overlap an earlier one are part of its replacement. Null texts stay null.
     """
     found = find_personal_data(documents, **options).filter(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
-    names = F.array(*[F.lit(f"<{kind}>") for kind in KINDS])
-
-    def masked(by_start: Column) -> Column:
-        def piece(s: Column, i: Column) -> Column:
-            following = F.coalesce(F.get(by_start, i + 1)["start"], F.length("text").cast("bigint"))
-            kept = F.substring(F.col("text"), (s["end"] + 1).cast("int"), F.greatest(following - s["end"], F.lit(0)).cast("int"))
-            inside = F.coalesce(F.get(by_start, i - 1)["end"] > s["start"], F.lit(False))
-            return F.concat(F.when(inside, "").otherwise(F.get(names, s["kind"])), kept)
-
-        first = F.substring(F.col("text"), F.lit(1), F.get(by_start, F.lit(0))["start"].cast("int"))
-        return F.concat(first, F.array_join(F.transform(by_start, piece), ""))
-
-    by_start = F.sort_array(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     spans = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
     same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash"))
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(bound(by_start, masked))
+    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_replaced(F.col("text"), F.col("_spans")))
     return documents.join(spans, same, "left").select(*[text.alias(c) if c == "text" else F.col(c) for c in documents.columns])

@@ -59,3 +59,22 @@ def test_whole_spans_of_every_format_are_known_instances(spark):
     assert [masked[len(texts) + i] for i in range(4)] == [
         "please contact <identifier> today", "charge card <identifier> now", "ring line <identifier> soon", unseen[3],
     ]
+
+
+def test_trusted_contexts_propose_identifiers_of_any_shape(spark):
+    """All addresses and identifiers are made up for the test."""
+    texts = [f"please contact user{i}@mail.example today" for i in range(12)]
+    unseen = ["ZX-998", "johnsmith", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19"]
+    plain = ["model ZX-998 sold out", "please read this today or tomorrow", "contact", ""]
+    rows = [(i, t, "") for i, t in enumerate([*texts, *[f"please contact {u} today" for u in unseen], *plain])]
+    masked = {r.doc_id: r.text for r in mask_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [masked[12 + i] for i in range(4)] == ["please contact <identifier> today"] * 4
+    assert masked[16] == plain[0] and masked[18] == plain[2]
+
+
+def test_contexts_of_ordinary_words_propose_nothing(spark):
+    texts = [f"write to user{i}@mail.example soon" for i in range(4)]  # made up for the test
+    words = "all them us you friends parliament newspapers music".split()
+    rows = [(i, t, "") for i, t in enumerate([*texts, *[f"listen to {w} often" for w in words]])]
+    masked = {r.doc_id: r.text for r in mask_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [masked[4 + i] for i in range(len(words))] == [t for _, t, _ in rows[4:]]
