@@ -29,10 +29,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id, once."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=3)
-    first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each group of near duplicates, the one with the smallest doc_id, once.
+
+    Texts are told apart by their hash, so that reused and missing ids lose no text.
+    """
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    texts = docs.select(text_hash.alias("doc_id"), "text")
+    groups = simhash.near_duplicates(texts, shingle=3, distance=3).select(F.col("doc_id").alias("_hash"), "component_id").distinct()
+    owners = docs.groupBy(text_hash.alias("_hash")).agg(F.min("doc_id").alias("_id"))
+    best = F.min(F.struct(F.col("_id").isNull().alias("missing"), "_id", "_hash")).alias("best")
+    first = owners.join(groups, "_hash").groupBy("component_id").agg(best).select("best._id", "best._hash")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
+    kept = docs.withColumn("_text_hash", text_hash).join(first, same, "left_semi")
+    return kept.dropDuplicates(["doc_id", "_text_hash"]).select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

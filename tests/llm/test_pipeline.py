@@ -15,3 +15,10 @@ def test_stages_keep_columns_and_handle_odd_rows(spark, odd, tmp_path):
 def test_whole_run(spark, data_root):
     pieces = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     assert pieces.filter("length > 0").count() > 100
+
+
+def test_near_duplicates_with_reused_and_missing_ids_lose_no_text(spark, tmp_path):
+    texts = ["the cat sat on the mat all day", "rain fell over seven quiet hills", "bread and salt were on the table", "ships left the harbour at noon"]
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[3]), (7, texts[0])]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(kept.collect(), key=lambda r: r.text) == sorted(rows[:4], key=lambda r: r[1])
