@@ -282,7 +282,9 @@ def find_personal_data(documents: DataFrame, least_score: float = 0.5, rounds: i
     )
     spans = F.sort_array(F.concat("spans", F.array_union(F.coalesce("more", none), free)))
     proposed = propose_spans(documents, edges, least_score)
-    return facts.join(found, row, "left").join(proposed, "text_hash", "left").select("doc_id", "text_hash", spans.alias("spans"))
+    found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "more")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    return facts.join(found, same, "left").join(proposed, "text_hash", "left").select("doc_id", "text_hash", spans.alias("spans"))
 
 
 def describe_spans(spans: Column) -> Column:
@@ -298,6 +300,6 @@ def mask_personal_data(documents: DataFrame, **options: float) -> DataFrame:
     """
     found = find_personal_data(documents, **options).filter(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
     spans = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash"))
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_replaced(F.col("text"), F.col("_spans")))
     return documents.join(spans, same, "left").select(*[text.alias(c) if c == "text" else F.col(c) for c in documents.columns])

@@ -78,3 +78,10 @@ def test_contexts_of_ordinary_words_propose_nothing(spark):
     rows = [(i, t, "") for i, t in enumerate([*texts, *[f"listen to {w} often" for w in words]])]
     masked = {r.doc_id: r.text for r in mask_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert [masked[4 + i] for i in range(len(words))] == [t for _, t, _ in rows[4:]]
+
+
+def test_documents_without_an_id_are_masked(spark):
+    known = [(None, f"please contact user{i}@mail.example today", "") for i in range(12)]  # made up for the test
+    rows = [*known, (None, "please contact ZX-9981-QT today", ""), (None, "ZX-9981-QT is back", "")]
+    masked = sorted(r.text for r in mask_personal_data(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert masked == ["<identifier> is back", *["please contact <email> today"] * 12, "please contact <identifier> today"]
