@@ -16,8 +16,13 @@ from edrscope.llm.staging import staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a language: those without a letter go, null texts among them."""
+    """Documents with a language: those without a letter go, null texts among them.
+
+    Where no document has a label to learn from, all texts with a letter stay.
+    """
     model = language_id.fit_language_model(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return docs.filter(language_id.language("text", model)["lang"] != language_id.UNKNOWN)
 
 

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -22,3 +24,9 @@ def test_near_duplicates_with_reused_and_missing_ids_lose_no_text(spark, tmp_pat
     rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[3]), (7, texts[0])]
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
     assert sorted(kept.collect(), key=lambda r: r.text) == sorted(rows[:4], key=lambda r: r[1])
+
+
+def test_documents_without_any_language_label_stay(spark, odd, tmp_path):
+    unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, str(tmp_path)).collect()}
+    assert kept == set(range(12)) - {0, 1, 2, 10}
