@@ -213,17 +213,17 @@ def propose_spans(documents: DataFrame, scores: DataFrame, least_score: float, l
         .agg(F.sum("score").alias("sum"), F.count("*").alias("tokens"), F.sum((F.col("score") > 0.5).cast("int")).alias("backing"))
         .filter((F.col("backing") >= least_tokens) & (F.col("sum") / (F.col("tokens") + 1) >= least_score))
     )
+    places = _places(documents, _replaced(text, formatted_spans(text)))
     known = F.contains(F.col("word"), F.lit("<")) & F.col("word").rlike("<(?:" + "|".join(_FORMATS) + ")>")
     scored = known | ((F.length("word") >= 8) & F.col("word").rlike("[0-9]"))
     trusted = staged(
-        _places(documents, _replaced(text, formatted_spans(text)))
-        .join(patterns, "pattern")
+        places.join(patterns, "pattern")
         .groupBy("pattern", "sum", "tokens")
         .agg(F.approx_count_distinct(F.when(~scored, F.col("word"))).alias("others"))
         .filter(F.col("sum") / (F.col("tokens") + F.col("others") + 1) >= least_score)
         .select("pattern")
     )
-    near = staged(_places(documents, text).join(trusted, "pattern").groupBy("text_hash").agg(F.collect_set("pattern").alias("near")))
+    near = staged(places.join(trusted, "pattern").filter(~known).groupBy("text_hash").agg(F.collect_set("pattern").alias("near")))
     number = F.lit(KINDS.index("identifier")).alias("kind")
     units = F.transform(find_spans(text, _UNIT), lambda s: F.struct(*_described(s)))
     inside = F.filter(units, lambda u: F.arrays_overlap(u["patterns"], F.col("near")))
