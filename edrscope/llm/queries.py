@@ -18,6 +18,7 @@ from edrscope.llm import (
     piece_codec,
     quality_classifier,
     quality_rules,
+    sharding,
     simhash,
 )
 
@@ -104,3 +105,21 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32("ids").alias("ids_crc32"),
         (piece_codec.decode("ids", model) == plain).alias("decodes"),
     )
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in 24 shards of near equal size; texts as a checksum.
+
+    A document counts as its bytes and 8 more. ``grown_shard`` is null: one more shard moves all cuts.
+    """
+    text = F.coalesce("text", F.lit(""))
+    documents = documents_table(spark, data_dir).select("doc_id", "text")
+    return sharding.shard_records(documents, F.octet_length(text) + 8).select(
+        "doc_id",
+        "size",
+        F.crc32(text).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
