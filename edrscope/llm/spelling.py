@@ -18,13 +18,15 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edrscope.llm.staging import staged
 
 WORD = "[A-Za-zÀ-ÿ]+"
+_HELD_WORDS = 200_000  # words that a task counts before it passes them on
 _BLOCK = 20_000  # words that one call numbers, on average
 _DRAWN = 8  # sampled words for each block
 
@@ -34,16 +36,22 @@ def word_counts(documents: DataFrame, pattern: str = WORD) -> DataFrame:
     find = re.compile(pattern).findall
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words: Counter[str] = Counter()
-            for text in batch.column(0):
-                words.update(find((text.as_py() or "").encode().lower().decode()))  # bytes: A-Z only
-            yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
+        words: Counter[str] = Counter()
+        for text in (text for batch in batches for text in batch.column(0)):
+            words.update(find((text.as_py() or "").encode().lower().decode()))  # bytes: A-Z only
+            if len(words) > _HELD_WORDS:
+                yield _counted(words)
+                words.clear()
+        yield _counted(words)
 
     counted = documents.select("text").mapInArrow(count, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _counted(words: Counter[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
+
+
 def spelling_variants(words: DataFrame, ratio: float = 2.0) -> DataFrame:
     """The group of each word of ``words`` (word, n; each word once).
 
@@ -133,29 +141,67 @@ def _extend(path: list[int], shared: int, word: str, used: int) -> tuple[list[in
 
 
 def _neighbours(words: DataFrame) -> DataFrame:
-    """``(number, n_near, best)`` for the words that have neighbours.
+    """``(number, n_near, best)`` for the words that have neighbours; best: struct(n, order).
 
-    Rows are the pairs of each word: without a letter (``kind`` 1, or 2 if the next letter is the
-    same, so that leaving out that one gives the same word) and in whole (``kind`` 0).
+    ``order`` is the negative number. ``best`` is only right where it has a greater n than the word.
     """
-    length = F.size("run_ends")
-
-    def pair(place: Column, after: Column, kind: Column) -> Column:
-        return F.struct(F.get("nodes", place).alias("head"), F.get("tails", length - after).alias("tail"), kind.alias("kind"))
-
-    without = F.transform("run_ends", lambda end, i: pair(i, i + 1, F.when(end, 1).otherwise(2)))
-    whole = F.transform(F.sequence(F.lit(0), length), lambda i: pair(i, i, F.lit(0)))
-    member = F.struct("n", (-F.col("number")).alias("order"))
-    pairs = words.select(member.alias("word"), F.explode(F.concat(without, whole)).alias("pair"))
-    groups = pairs.groupBy("pair.head", "pair.tail").agg(F.collect_list(F.struct("word", "pair.kind")).alias("group"))
-
-    def others(one: Column) -> Column:
-        apart = F.filter("group", lambda o: ((o["kind"] > 0) & (one["kind"] > 0)) | (o["kind"] + one["kind"] == 1))
-        return F.filter(apart["word"], lambda o: o["order"] != one["word"]["order"])
-
-    members = groups.filter(F.size("group") > 1).select("group", F.explode("group").alias("one"))
-    found = members.select((-F.col("one.word.order")).alias("number"), others(F.col("one")).alias("others")).filter(F.size("others") > 0)
-    return found.groupBy("number").agg(F.sum(F.size("others")).alias("n_near"), F.max(F.array_max("others")).alias("best"))
+    pairs = words.select("number", "n", "nodes", "tails", "run_ends").mapInArrow(_pairs, _PAIR)
+    sorted_pairs = pairs.repartition("head", "tail").sortWithinPartitions("head", "tail", F.desc("n"), "number")
+    found = sorted_pairs.mapInArrow(_compare, "number long, n_near long, best_n long, best_order long")
+    return found.groupBy("number").agg(F.sum("n_near").alias("n_near"), F.max(F.struct(F.col("best_n").alias("n"), F.col("best_order").alias("order"))).alias("best"))
+
+
+_PAIR = "head long, tail long, kind byte, n long, number long"
+_WHOLE, _LAST_OF_RUN, _IN_RUN = 0, 1, 2  # kinds of pairs; leaving out any letter of a run gives the same word
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of each word: before and after every letter, and cut at every place."""
+    for batch in batches:
+        columns: list[list[np.ndarray]] = [[] for _ in range(5)]
+        for number, n, nodes, tails, run_ends in zip(*batch.columns, strict=True):
+            heads, tails = np.array(nodes.values), np.array(tails.values)[::-1]
+            without = np.where(np.array(run_ends.values.to_numpy(zero_copy_only=False), bool), _LAST_OF_RUN, _IN_RUN)
+            kind = np.concatenate([without, np.zeros(len(heads), int)]).astype("i1")
+            rows = np.concatenate([heads[:-1], heads]), np.concatenate([tails[1:], tails]), kind
+            for column, values in zip(columns, (*rows, np.full(len(kind), n.as_py()), np.full(len(kind), number.as_py())), strict=True):
+                column.append(values)
+        if columns[0]:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["head", "tail", "kind", "n", "number"])
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbours among sorted pairs; the last pair's group waits for the next batch."""
+    waiting = None
+    for batch in batches:
+        rows = [batch[c].to_numpy() for c in ("head", "tail", "kind", "n", "number")]
+        rows = rows if waiting is None else [np.concatenate(x) for x in zip(waiting, rows, strict=True)]
+        head, tail = rows[:2]
+        if not len(head):
+            continue
+        starts = np.flatnonzero(np.concatenate([[True], (head[1:] != head[:-1]) | (tail[1:] != tail[:-1])]))
+        waiting = [x[starts[-1] :] for x in rows]
+        if len(starts) > 1:
+            yield _compare_groups(starts[:-1], *[x[: starts[-1]] for x in rows[2:]])
+    if waiting is not None:
+        yield _compare_groups(np.zeros(1, int), *waiting[2:])
+
+
+def _compare_groups(starts: np.ndarray, kind: np.ndarray, n: np.ndarray, number: np.ndarray) -> pa.RecordBatch:
+    """Number of neighbours in each pair's group, and the first of them, for groups that begin at ``starts``."""
+    rows, none = np.arange(len(kind)), len(kind)
+    group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, none)))
+
+    def of_kind(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first = np.minimum.reduceat(np.where(chosen, rows, none), starts)
+        return np.add.reduceat(chosen.astype(int), starts)[group], first[group]
+
+    (shorter, first_shorter), (last, first_last), (whole, first_whole) = map(of_kind, (kind != _WHOLE, kind == _LAST_OF_RUN, kind == _WHOLE))
+    near = np.select([kind == _WHOLE, kind == _LAST_OF_RUN], [last, shorter - 1 + whole], shorter - 1)
+    best = np.select([kind == _WHOLE, kind == _LAST_OF_RUN], [first_last, np.minimum(first_shorter, first_whole)], first_shorter)
+    has = np.flatnonzero(near > 0)
+    found = number[has], near[has], n[best[has]], -number[best[has]]
+    return pa.RecordBatch.from_arrays([pa.array(x.astype("i8")) for x in found], ["number", "n_near", "best_n", "best_order"])
 
 
 def _roots(links: DataFrame) -> DataFrame:
