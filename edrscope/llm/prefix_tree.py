@@ -29,6 +29,7 @@ from edrscope.llm.staging import staged
 
 PART_WEIGHT = 4_000  # parts of the tree up to this weight are finished by one task
 _BIN_ROWS = 2_000  # nodes that one call gets, on average
+_BROADCAST_ROWS = 100_000  # while there are fewer parts, some may hold much of the tree, so nodes stay where they are
 _NODE = "struct<a: long, b: long>"
 
 
@@ -119,12 +120,14 @@ def add_up_subtrees(nodes: DataFrame, steps: DataFrame, values: list[str]) -> Da
     while True:
         nodes = staged(nodes)
         heavy = nodes.groupBy("part").agg(F.max("weight").alias("part_weight")).filter(F.col("part_weight") > PART_WEIGHT)
-        if heavy.isEmpty():
+        parts = heavy.count()
+        if not parts:
             break
-        to_top = nodes.join(heavy, "part").filter(2 * F.col("weight") >= F.col("part_weight"))
+        each_part = F.broadcast if parts <= _BROADCAST_ROWS else lambda small: small  # one row a part, under 100 bytes
+        to_top = nodes.join(each_part(heavy), "part").filter(2 * F.col("weight") >= F.col("part_weight"))
         centroids = to_top.groupBy("part", "part_weight").agg(F.max(F.struct("depth", "node", "weight")).alias("centroid"))
         level = F.least(F.col("depth"), F.col("centroid.depth") + 1)  # of the centroid's child above a node
-        marked = nodes.join(centroids, "part", "left").withColumn("at", level).join(ancestors, ["conv_id", "at"])
+        marked = nodes.join(each_part(centroids), "part", "left").withColumn("at", level).join(ancestors, ["conv_id", "at"])
         marked = marked.withColumns(
             {
                 "is_centroid": F.coalesce(F.col("node") == F.col("centroid.node"), F.lit(False)),
@@ -133,7 +136,7 @@ def add_up_subtrees(nodes: DataFrame, steps: DataFrame, values: list[str]) -> Da
         )
         found = marked.filter("under or is_centroid").groupBy("part").agg(*[F.sum(v).alias(f"found_{v}") for v in values])
         is_centroid, above = F.col("is_centroid"), (2 * F.col("weight") >= F.col("part_weight")) & ~F.col("is_centroid")
-        nodes = marked.join(found, "part", "left").select(
+        nodes = marked.join(each_part(found), "part", "left").select(
             *[c for c in nodes.columns if c not in ("part", "weight", *values) and not c.startswith("below_")],
             F.when(F.col("under"), F.col("ancestor")).when(is_centroid, F.col("node")).otherwise(F.col("part")).alias("part"),
             F.when(is_centroid, 1).when(above, F.col("weight") - F.col("centroid.weight")).otherwise(F.col("weight")).alias("weight"),

@@ -18,15 +18,11 @@ class WordCache:
 
     def pack(self, texts: list[list[str]]) -> list[bytes]:
         """The values of each text's words, joined in order."""
-        found = [list(map(self.values.get, words)) for words in texts]
-        partial = [i for i, values in enumerate(found) if None in values]
-        if partial:
-            new = {w for i in partial for w, v in zip(texts[i], found[i], strict=True) if v is None}
-            ordered = sorted(new)
-            computed = dict(zip(ordered, self.compute(ordered), strict=True))
-            for i in partial:
-                found[i] = [computed[w] if v is None else v for w, v in zip(texts[i], found[i], strict=True)]
-            if len(self.values) + len(new) > self.limit:
-                self.values.clear()
-            self.values.update(computed)
-        return [b"".join(values) for values in found]
+        new = set().union(*texts).difference(self.values)
+        if len(self.values) + len(new) > self.limit:
+            self.values.clear()
+            new = set().union(*texts)
+        if new:
+            ordered = list(new)
+            self.values.update(zip(ordered, self.compute(ordered), strict=True))
+        return [b"".join(map(self.values.__getitem__, words)) for words in texts]
