@@ -7,6 +7,7 @@ from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 _MERGES = "_merges"  # folder in a table's location; readers skip names that begin with _
 _DONE = "_APPLIED"
@@ -40,21 +41,24 @@ def _side_by_side(writer: DataFrameWriter) -> DataFrameWriter:
     )
 
 
-def _ensure_registered(spark: SparkSession, table: str, fmt: str, location: str | None) -> str | None:
-    """Make sure a table whose files already exist is known to the catalog.
+def _ensure_table(df: DataFrame, table: str, parts: Sequence[str], fmt: str, location: str | None) -> None:
+    """Create ``table`` for the rows of ``df`` if it is missing, without touching any files.
 
-    Returns the location to create the table at when it has to be created by the write.
-    Creating a table over a non-empty folder would replace the folder's rows, so an existing
-    folder is registered first and then appended to.
+    Every write can then append. Creating a table by its first write would replace the folder's
+    contents, also those that another first write is putting there at the same time. A folder
+    that has files already is registered with the columns and partitions found in it.
     """
+    spark = df.sparkSession
     if spark.catalog.tableExists(table):
-        return None
+        return
     location = location or _table_location(spark, table)
-    if _has_files(spark, location):
-        spark.catalog.createTable(table, path=location, source=fmt)
+    had_files = _has_files(spark, location)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    described = "" if had_files else f"({columns})"
+    partitioned = f"PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts and not had_files else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {described} USING {fmt} {partitioned} LOCATION '{location}'")
+    if had_files:
         _find_partitions(spark, table)
-        return None
-    return location
 
 
 def _layout(df: DataFrame, parts: list[str], aggregated: bool) -> DataFrame:
@@ -88,16 +92,34 @@ def write_table(
     append mode an existing table keeps its rows. ``aggregated`` chooses the file layout (see
     :func:`_layout`): pass False for raw log rows.
     """
-    spark = df.sparkSession
     parts = list(partition_by)
-    create_at = _ensure_registered(spark, table, fmt, path) if mode == "append" else path
-    out = _layout(df, parts, aggregated)
-    writer = out.write.format(fmt).mode(mode)
+    if mode == "append":
+        _ensure_table(df, table, parts, fmt, path)
+        _write_to_folder(df, table, parts, fmt, mode, aggregated)
+        return
+    writer = _layout(df, parts, aggregated).write.format(fmt).mode(mode)
     if parts:
         writer = writer.partitionBy(*parts)
-    if create_at is not None:
-        writer = writer.option("path", create_at)
-    _side_by_side(writer).saveAsTable(table)
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
+
+
+def _write_to_folder(df: DataFrame, table: str, parts: list[str], fmt: str, mode: str, aggregated: bool) -> None:
+    """Write to the folder of an existing table, in the table's columns and types.
+
+    Writes by table name would take their options from the table, and so share one temporary folder.
+    """
+    spark = df.sparkSession
+    schema = spark.table(table).schema
+    if set(schema.names) != set(df.columns):
+        raise ValueError(f"{table} has columns {schema.names}, not {df.columns}")
+    rows = df.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in schema])
+    writer = _side_by_side(_layout(rows, parts, aggregated).write.format(fmt)).mode(mode)
+    if parts:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
+    writer.save(_described(spark, table, "Location"))
+    _find_partitions(spark, table)
 
 
 def overwrite_partitions(
@@ -113,21 +135,9 @@ def overwrite_partitions(
     A rerun of a report over the same input therefore leaves the table unchanged instead of
     duplicating its rows. The table is created on first use.
     """
-    spark = df.sparkSession
     parts = list(partition_by)
-    create_at = _ensure_registered(spark, table, fmt, path)
-    if create_at is not None:
-        write_table(df, table, parts, fmt=fmt, mode="append", path=create_at, aggregated=aggregated)
-        return
-    columns = spark.table(table).columns
-    (
-        _side_by_side(_layout(df.select(*columns), parts, aggregated).write.format(fmt))
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .save(_described(spark, table, "Location"))
-    )
-    _find_partitions(spark, table)
+    _ensure_table(df, table, parts, fmt, path)
+    _write_to_folder(df, table, parts, fmt, "overwrite", aggregated)
 
 
 def _find_partitions(spark: SparkSession, table: str) -> None:
@@ -158,11 +168,7 @@ def merge_partitions(
     catalog has forgotten is registered again. Merges into one table must not overlap in time.
     """
     spark, parts = rows.sparkSession, list(partition_by)
-    create_at = _ensure_registered(spark, table, fmt, None)
-    if create_at is not None:
-        empty = spark.createDataFrame([], rows.schema)
-        write_table(combine(empty, rows), table, parts, fmt=fmt, path=create_at, aggregated=aggregated)
-        return
+    _ensure_table(rows, table, parts, fmt, None)
     location = _described(spark, table, "Location")
     finish_merges(spark, table, parts, fmt, aggregated)
     current = spark.table(table)

@@ -98,6 +98,15 @@ def test_appends_side_by_side_keep_every_row(spark):
     assert spark.table(table).count() == 4 * 4000
 
 
+def test_first_writes_side_by_side_keep_every_row(spark):
+    table = _name("first")
+    rows = spark.range(4000).selectExpr("id", "id % 7 AS part")
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda _: write_table(rows, table, ["part"]), range(8)))
+    assert spark.table(table).count() == 8 * 4000
+    assert spark.table(table).where("part = 3").count() == 8 * rows.where("part = 3").count()
+
+
 def test_a_table_lands_in_its_database(spark):
     database = _name("reports")
     spark.sql(f"CREATE DATABASE {database}")
