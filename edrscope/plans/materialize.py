@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from edrscope.plans.reports import REPORTS, run_report
+from edrscope.plans.shared_totals import report_from_totals, shared_totals
 from edrscope.session import shared_dir
 from edrscope.sources.dictionary import read_dictionary
 from edrscope.sources.gateways import gateway_pairs, read_gateway_xml
@@ -93,31 +93,25 @@ def materialize_all_reports(
     dictionary: str | None = None,
     as_written: bool = False,
 ) -> DataFrame:
-    """Write all five reports from one snapshot of the log; one summary row per report.
-
-    One DataFrame over the log fixes the list of files read, so every report sees the same
-    snapshot. Its columns for all reports are kept on the executors (memory, spilling to local
-    disk) after the first report reads them; a lost executor's part is recomputed from the
-    same files, and nothing is copied to shared storage. If a report fails the job stops and
-    names it; tables already written are left as they are. ``dictionary`` and ``as_written`` are
-    those of :func:`materialize_report`.
+    """Write all five reports from one reading of the log; one summary row per report.
+
+    The log is read once, into totals that all reports share (see :mod:`edrscope.plans.shared_totals`),
+    so every report sees the same snapshot. If a report fails the job stops and names it; tables
+    already written are left as they are. ``dictionary`` and ``as_written`` are those of
+    :func:`materialize_report`.
     """
     tables = {**{name: spec.table for name, spec in REPORTS.items()}, **(tables or {})}
     needed = sorted({c for cols in REPORT_INPUTS.values() for c in cols})
-    snapshot = read_log(spark, source_table, needed).persist(StorageLevel.MEMORY_AND_DISK)
     pairs = gateway_pairs(read_gateway_xml(spark, gateway_xml))
     listed = read_dictionary(spark, dictionary) if dictionary else None
+    totals = shared_totals(read_log(spark, source_table, needed), listed, as_written)
     summary = []
-    try:
-        for name, spec in REPORTS.items():
-            try:
-                out = run_report(name, snapshot, pairs, listed, as_written)
-                rows = write_counted(out, tables[name], spec.partition_by, fmt, mode)
-            except Exception as exc:
-                raise RuntimeError(f"report {name} failed: {exc}") from exc
-            summary.append((name, tables[name], rows))
-    finally:
-        snapshot.unpersist()
+    for name, spec in REPORTS.items():
+        try:
+            rows = write_counted(report_from_totals(name, totals, pairs, as_written), tables[name], spec.partition_by, fmt, mode)
+        except Exception as exc:
+            raise RuntimeError(f"report {name} failed: {exc}") from exc
+        summary.append((name, tables[name], rows))
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 

@@ -29,7 +29,7 @@ from edrscope.operators.shares import share_of_total
 SUBSCRIBER = "radius_user_name"
 
 
-def _with_category(rows: DataFrame, dictionary: DataFrame | None) -> DataFrame:
+def with_category(rows: DataFrame, dictionary: DataFrame | None) -> DataFrame:
     return with_content_category(rows) if dictionary is None else with_content_category_exact(rows, dictionary)
 
 
@@ -72,10 +72,15 @@ def content_type_contribution(
     if as_written:
         rows = known.withColumn("content_category", F.col("http_reply_code").cast("string"))
     else:
-        rows = _with_category(known, dictionary).where(F.col("content_category") != "")
+        rows = with_category(known, dictionary).where(F.col("content_category") != "")
     per_category = rows.groupBy(*time_keys, "domain_name", "content_category").agg(
         tonnage().alias("_t")
     )
+    return category_contributions(per_category, time_keys)
+
+
+def category_contributions(per_category: DataFrame, time_keys: Sequence[str] = ("hour", "minute")) -> DataFrame:
+    """The content report's rows, from the bytes ``_t`` of each domain's categories."""
     shared = share_of_total(
         per_category,
         [*time_keys, "domain_name"],
@@ -125,10 +130,15 @@ def top_subscribers_by_category(
     compatibility with existing report tables although the default cut is 5.
     """
     known = log.where(is_success() & F.col("http_content_type").isNotNull())
-    rows = _with_category(known, dictionary).where(F.col("content_category") != "")
+    rows = with_category(known, dictionary).where(F.col("content_category") != "")
     per_subscriber = rows.groupBy(*time_keys, "content_category", SUBSCRIBER).agg(
         F.sum(UP).alias("up"), F.sum(DOWN).alias("down"), F.count(F.lit(1)).alias("hits")
     )
+    return leaders_by_category(per_subscriber, k, time_keys)
+
+
+def leaders_by_category(per_subscriber: DataFrame, k: int = 5, time_keys: Sequence[str] = ("hour",)) -> DataFrame:
+    """The category leaderboards, from each subscriber's ``up``, ``down`` and ``hits`` per category."""
     return leaderboard(
         per_subscriber, [*time_keys, "content_category"], SUBSCRIBER, TOP_BY_CATEGORY_COLUMNS, k
     )
