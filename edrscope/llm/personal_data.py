@@ -39,7 +39,8 @@ _CHUNK = r"[^\s\"'(]\S*(?<![.,;:!?)\"'])"
 _NUMBERED = rf"(?=[^\s0-9]*+[0-9]){_CHUNK}"
 #: A word, or groups with digits such as those of an account number, with short groups of capitals in between.
 _UNIT = rf"(?<![^\s\"'(])(?:{_NUMBERED}(?: (?:[A-Z]{{1,6}} )?{_NUMBERED})*+|{_CHUNK})"
-_NEARBY = 64  # characters searched for the word beside a token
+_NEARBY = 128  # characters searched for the word beside a token
+_LONGEST_WORD = 40  # longer words beside a token are no pattern
 
 
 def running_totals(values: Column) -> Column:
@@ -105,8 +106,8 @@ def _valid(kind: str, value: Column) -> Column:
 def _described(s: Column) -> list[Column]:
     """Place, hash and lexical patterns of a match."""
     before = F.right(s["before"], F.lit(_NEARBY))
-    left = F.regexp_extract(before, r"(\S+)\s*[^\s\"'(]*$", 1)
-    right = F.regexp_extract(F.left(s["after"], F.lit(_NEARBY)), r"^\S*\s+(\S+)", 1)
+    left = F.regexp_extract(before, rf"(?<!\S)(\S{{1,{_LONGEST_WORD}}})\s*[^\s\"'(]*$", 1)
+    right = F.regexp_extract(F.left(s["after"], F.lit(_NEARBY)), rf"^\S*\s+(\S{{1,{_LONGEST_WORD}}})(?!\S)", 1)
     glued = F.concat(F.regexp_extract(before, r"([^\s\"'(]*)$", 1), s["value"])
     prefix = F.regexp_extract(glued, r"^([^\s0-9=:]+[=:])", 1)
     patterns = F.array(F.concat(F.lower(left), F.lit(" _")), F.concat(F.lit("_ "), F.lower(right)), F.concat(prefix, F.lit("_")))
@@ -140,23 +141,19 @@ def _tokens(text: Column) -> Column:
     return F.transform(F.when(text.rlike("[0-9]"), find_spans(text, _TOKEN)), lambda s: F.struct(*_described(s)))
 
 
-def score_tokens(edges: DataFrame, rounds: int = 3, least_tokens: int = 3) -> DataFrame:
+def score_tokens(edges: DataFrame, others: DataFrame | None = None, rounds: int = 3, least_tokens: int = 3) -> DataFrame:
     """``(token, pattern, score, known)``: the distinct ``edges`` (token, pattern, known) with their token's score.
 
     A pattern's score is the mean score of its distinct tokens, with one unknown token added;
     patterns with fewer than ``least_tokens`` known tokens say nothing. A token's score is that
-    of its best pattern, a known token's is 1.
+    of its best pattern, a known token's is 1. ``others`` (pattern, others) gives the number of other
+    words in a pattern's place, which count as unknown tokens; patterns it doesn't list say nothing.
     """
     edges = staged(edges.groupBy("token", "pattern").agg(F.max(F.col("known").cast("double")).alias("known")))
     scores = edges.select("token", "pattern", F.col("known").alias("score"))
     for _ in range(rounds):
-        patterns = (
-            scores.groupBy("pattern")
-            .agg((F.sum("score") / (F.count("*") + 1)).alias("trust"), F.sum((F.col("score") > 0.5).cast("int")).alias("backing"))
-            .filter(F.col("backing") >= least_tokens)
-            .select("pattern", "trust")
-        )
-        tokens = edges.join(patterns, "pattern").groupBy("token").agg(F.max("trust").alias("best"))
+        trust = pattern_trust(scores, others, least_tokens)
+        tokens = edges.join(trust, "pattern").groupBy("token").agg(F.max("trust").alias("best"))
         scores = staged(
             edges.join(tokens, "token", "left").select(
                 "token", "pattern", F.greatest("known", F.coalesce("best", F.lit(0.0))).alias("score"), "known"
@@ -165,6 +162,16 @@ def score_tokens(edges: DataFrame, rounds: int = 3, least_tokens: int = 3) -> Da
     return scores
 
 
+def pattern_trust(scores: DataFrame, others: DataFrame | None = None, least_tokens: int = 3) -> DataFrame:
+    """``(pattern, trust)`` of the patterns that enough known tokens back, from scores as in ``score_tokens``."""
+    sums = scores.groupBy("pattern").agg(
+        F.sum("score").alias("sum"), F.count("*").alias("tokens"), F.sum((F.col("score") > 0.5).cast("int")).alias("backing")
+    )
+    sums = sums.withColumn("others", F.lit(0)) if others is None else sums.join(others, "pattern")
+    trust = F.col("sum") / (F.col("tokens") + F.col("others") + 1)
+    return sums.filter(F.col("backing") >= least_tokens).select("pattern", trust.alias("trust"))
+
+
 def _replaced(text: Column, spans: Column) -> Column:
     """``text`` with each of ``spans`` replaced by its kind; those that overlap an earlier one are part of it."""
     names = F.array(*[F.lit(f"<{kind}>") for kind in KINDS])
@@ -198,32 +205,27 @@ def _places(documents: DataFrame, text: Column) -> DataFrame:
         F.struct(F.concat(F.lit("_ "), F.lower("next")).alias("pattern"), F.col("word").alias("word")),
         F.struct(own.alias("pattern"), F.col("word").alias("word")),
     )
-    return pairs.select("text_hash", F.explode(places).alias("p")).select("text_hash", "p.pattern", "p.word").filter("pattern is not null and word <> ''")
+    return pairs.select("text_hash", F.explode(places).alias("p")).select("text_hash", "p.pattern", "p.word").filter(
+        (F.length("pattern") <= _LONGEST_WORD + 2) & (F.col("word") != "")
+    )
 
 
-def propose_spans(documents: DataFrame, scores: DataFrame, least_score: float, least_tokens: int = 3) -> DataFrame:
-    """``(text_hash, proposed)``: what stands in the places of trusted patterns, as array of struct(kind, start, end).
+_KNOWN_WORD = "<(?:" + "|".join(_FORMATS) + ")>"  # what stands for a formatted span when words are counted
 
-    ``scores`` is what ``score_tokens`` returns. Here a pattern's score also counts the distinct
-    other words in its place as unknown, so that places of ordinary words propose nothing.
-    """
+
+def count_other_words(documents: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``(pattern, others)``: about how many distinct words, but for known data and tokens, stand in each pattern."""
+    text, word = F.coalesce("text", F.lit("")), F.col("word")
+    places = _places(documents, _replaced(text, formatted_spans(text))).join(patterns, "pattern")
+    scored = word.rlike(_KNOWN_WORD) | ((F.length(word) >= 8) & word.rlike("[0-9]"))
+    return places.groupBy("pattern").agg(F.approx_count_distinct(F.when(~scored, word)).alias("others"))
+
+
+def propose_spans(documents: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``(text_hash, proposed)``: what stands in the places of ``trusted`` (pattern), as array of struct(kind, start, end)."""
     text = F.coalesce("text", F.lit(""))
-    patterns = staged(
-        scores.groupBy("pattern")
-        .agg(F.sum("score").alias("sum"), F.count("*").alias("tokens"), F.sum((F.col("score") > 0.5).cast("int")).alias("backing"))
-        .filter((F.col("backing") >= least_tokens) & (F.col("sum") / (F.col("tokens") + 1) >= least_score))
-    )
-    places = _places(documents, _replaced(text, formatted_spans(text)))
-    known = F.contains(F.col("word"), F.lit("<")) & F.col("word").rlike("<(?:" + "|".join(_FORMATS) + ")>")
-    scored = known | ((F.length("word") >= 8) & F.col("word").rlike("[0-9]"))
-    trusted = staged(
-        places.join(patterns, "pattern")
-        .groupBy("pattern", "sum", "tokens")
-        .agg(F.approx_count_distinct(F.when(~scored, F.col("word"))).alias("others"))
-        .filter(F.col("sum") / (F.col("tokens") + F.col("others") + 1) >= least_score)
-        .select("pattern")
-    )
-    near = staged(places.join(trusted, "pattern").filter(~known).groupBy("text_hash").agg(F.collect_set("pattern").alias("near")))
+    places = _places(documents, _replaced(text, formatted_spans(text))).join(trusted, "pattern")
+    near = staged(places.filter(~F.col("word").rlike(_KNOWN_WORD)).groupBy("text_hash").agg(F.collect_set("pattern").alias("near")))
     number = F.lit(KINDS.index("identifier")).alias("kind")
     units = F.transform(find_spans(text, _UNIT), lambda s: F.struct(*_described(s)))
     inside = F.filter(units, lambda u: F.arrays_overlap(u["patterns"], F.col("near")))
@@ -268,7 +270,12 @@ def find_personal_data(documents: DataFrame, least_score: float = 0.5, rounds: i
         .drop("covered", "known_start", "known_end")
     )
     seeds = facts.select(F.explode("known").alias("s")).select("s.token", F.explode("s.patterns").alias("pattern"), F.lit(True).alias("known"))
-    edges = score_tokens(seeds.union(tokens.select("token", F.explode("patterns").alias("pattern"), F.lit(False))), rounds)
+    edges = staged(seeds.union(tokens.select("token", F.explode("patterns").alias("pattern"), F.lit(False))).distinct())
+    likely = F.col("trust") >= least_score  # counting other words only lowers a pattern's trust
+    candidates = staged(pattern_trust(score_tokens(edges, rounds=rounds)).filter(likely).select("pattern"))
+    others = staged(count_other_words(documents, candidates))
+    edges = score_tokens(edges, others, rounds)
+    trusted = staged(pattern_trust(edges, others).filter(likely).select("pattern"))
     scores = edges.groupBy("token").agg(F.max("known").alias("known"), F.max("score").alias("score")).filter("known = 0").select("token", "score")
     found = (
         tokens.join(scores.filter(F.col("score") >= least_score), "token")
@@ -281,7 +288,7 @@ def find_personal_data(documents: DataFrame, least_score: float = 0.5, rounds: i
         lambda p: ~F.exists("spans", lambda s: (s["start"] < p["end"]) & (p["start"] < s["end"])),
     )
     spans = F.sort_array(F.concat("spans", F.array_union(F.coalesce("more", none), free)))
-    proposed = propose_spans(documents, edges, least_score)
+    proposed = propose_spans(documents, trusted)
     found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "more")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
     return facts.join(found, same, "left").join(proposed, "text_hash", "left").select("doc_id", "text_hash", spans.alias("spans"))

@@ -1,6 +1,9 @@
+import random
 import re
 
-from edrscope.llm.personal_data import describe_spans, find_personal_data, mask_personal_data
+import pytest
+
+from edrscope.llm.personal_data import describe_spans, find_personal_data, mask_personal_data, score_tokens
 
 SCHEMA = "doc_id long, text string, spans string"
 
@@ -85,3 +88,40 @@ def test_documents_without_an_id_are_masked(spark):
     rows = [*known, (None, "please contact ZX-9981-QT today", ""), (None, "ZX-9981-QT is back", "")]
     masked = sorted(r.text for r in mask_personal_data(spark.createDataFrame(rows, SCHEMA)).collect())
     assert masked == ["<identifier> is back", *["please contact <email> today"] * 12, "please contact <identifier> today"]
+
+
+@pytest.mark.parametrize("with_others", [False, True])
+def test_scores_match_a_plain_count(spark, with_others):
+    draw = random.Random(2)
+    edges = {(draw.randrange(25), draw.choice("abcdef")) for _ in range(70)}
+    others = {p: draw.randrange(4) for p in "abcde"} if with_others else dict.fromkeys("abcdef", 0)
+    known = {t: float(t < 9) for t in range(25)}
+    score = dict(known)
+    for _ in range(3):
+        trust = {}
+        for pattern in others:
+            scores = [score[t] for t, p in edges if p == pattern]
+            if sum(s > 0.5 for s in scores) >= 3:
+                trust[pattern] = sum(scores) / (len(scores) + others[pattern] + 1)
+        score = {t: max([known[t], *[trust.get(p, 0) for u, p in edges if u == t]]) for t in known}
+    rows = spark.createDataFrame([(t, p, known[t] == 1) for t, p in edges], "token long, pattern string, known boolean")
+    counted = spark.createDataFrame(list(others.items()), "pattern string, others long") if with_others else None
+    found = score_tokens(rows.union(rows), counted).collect()
+    assert {(r.token, r.pattern): pytest.approx(r.score) for r in found} == {(t, p): score[t] for t, p in edges}
+
+
+def test_dates_and_order_numbers_stay(spark):
+    """Numbers beside common words stay, although most long numbers there are personal; all are made up for the test."""
+    texts = [f"they saw the {known} again" for i in range(9) for known in (f"+44 20 7946 095{i}", f"user{i}@mail.example")]
+    words = [w + end for w in "river house garden letter parcel window table market bridge winter".split() for end in ("", "s", "like", "side")]
+    plain = [f"they saw the {w} again" for w in [*words, "2024-11-05", "12.11.2024T10", "4000123412341235", "9780306406157"]]
+    rows = [(i, t, "") for i, t in enumerate([*texts, *plain])]
+    masked = {r.doc_id: r.text for r in mask_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [masked[len(texts) + i] for i in range(len(plain))] == plain
+    assert masked[0] == "they saw the <phone> again" and masked[1] == "they saw the <email> again"
+
+
+def test_words_beside_known_numbers_stay(spark):
+    calls = [f"please call me on +44 20 7946 09{i} or write" for i in range(10, 30)]  # made up for the test
+    masked = mask_personal_data(spark.createDataFrame([(i, t, "") for i, t in enumerate(calls)], SCHEMA))
+    assert {r.text for r in masked.collect()} == {"please call me on <phone> or write"}
