@@ -210,14 +210,16 @@ def _places(documents: DataFrame, text: Column) -> DataFrame:
     )
 
 
-_KNOWN_WORD = "<(?:" + "|".join(_FORMATS) + ")>"  # what stands for a formatted span when words are counted
+def _is_known(word: Column) -> Column:
+    """Whether a word holds what stands for a formatted span when words are counted."""
+    return F.contains(word, F.lit("<")) & word.rlike("<(?:" + "|".join(_FORMATS) + ")>")
 
 
 def count_other_words(documents: DataFrame, patterns: DataFrame) -> DataFrame:
     """``(pattern, others)``: about how many distinct words, but for known data and tokens, stand in each pattern."""
     text, word = F.coalesce("text", F.lit("")), F.col("word")
     places = _places(documents, _replaced(text, formatted_spans(text))).join(patterns, "pattern")
-    scored = word.rlike(_KNOWN_WORD) | ((F.length(word) >= 8) & word.rlike("[0-9]"))
+    scored = _is_known(word) | ((F.length(word) >= 8) & word.rlike("[0-9]"))
     return places.groupBy("pattern").agg(F.approx_count_distinct(F.when(~scored, word)).alias("others"))
 
 
@@ -225,7 +227,7 @@ def propose_spans(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     """``(text_hash, proposed)``: what stands in the places of ``trusted`` (pattern), as array of struct(kind, start, end)."""
     text = F.coalesce("text", F.lit(""))
     places = _places(documents, _replaced(text, formatted_spans(text))).join(trusted, "pattern")
-    near = staged(places.filter(~F.col("word").rlike(_KNOWN_WORD)).groupBy("text_hash").agg(F.collect_set("pattern").alias("near")))
+    near = staged(places.filter(~_is_known(F.col("word"))).groupBy("text_hash").agg(F.collect_set("pattern").alias("near")))
     number = F.lit(KINDS.index("identifier")).alias("kind")
     units = F.transform(find_spans(text, _UNIT), lambda s: F.struct(*_described(s)))
     inside = F.filter(units, lambda u: F.arrays_overlap(u["patterns"], F.col("near")))
