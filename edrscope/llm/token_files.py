@@ -2,8 +2,10 @@
 
 Files are read in blocks, as Spark splits them. In each block numpy searches for the bytes of the
 end-of-document id at every byte position, because a block doesn't know its own offset. A prefix
-scan over the blocks' sizes then places the blocks, drops matches that aren't aligned to an id,
-looks at ids that span two blocks and joins documents across blocks.
+scan over one short row for each block, with its size, its edges and the number and last place of
+its matches, then places the blocks, looks at ids that span two blocks and joins documents across
+blocks. With these offsets every block lists its documents on its own, so that the blocks of one
+large file are spread over all tasks.
 
 Empty files hold no documents. Two end ids in a row enclose a document of length 0. Ids after the
 last end id form a document that is marked as not ended.
@@ -18,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from edrscope.llm.staging import staged
+
 _BLOCKS = "file string, block long, file_size long, size long, head binary, tail binary, found array<bigint>"
 _MARK = 3  # bytes of a byte order mark, which Spark's text reader leaves out at the start of a file
 
@@ -73,30 +77,15 @@ def count_tokens(spark: SparkSession, path: str, end_token: int, width: int = 2)
     end = end_token.to_bytes(width, "little")
     lines = spark.read.option("lineSep", "\n").text(path)
     meta = [F.col(f"_metadata.{c}") for c in ("file_path", "file_block_start", "file_size")]
-    blocks = lines.select(*meta, F.col("value").cast("binary")).mapInArrow(lambda b: _search(b, end), _BLOCKS)
-    in_file = Window.partitionBy("file").orderBy("block")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    read = F.sum("size").over(Window.partitionBy("file"))  # a last line without an end counts one byte too many
-    placed = blocks.select(
-        "*",
-        (F.coalesce(F.sum("size").over(earlier), F.lit(0)) + F.when(read < F.col("file_size"), _MARK).otherwise(0)).alias("at"),
-        F.coalesce(F.lag("tail").over(in_file), F.lit(b"")).alias("before"),
-        F.lead("block").over(in_file).isNull().alias("last"),
-    )
-    spanning = F.coalesce(_spanning(F.col("before"), F.col("head"), end), F.array().cast("array<bigint>"))
-    aligned = F.filter(F.concat(spanning, "found"), lambda i: (F.col("at") + i) % width == 0)
-    ends = F.transform(aligned, lambda i: F.floor((F.col("at") + i) / width))
-    ended = placed.select("file", "block", "file_size", "last", ends.alias("ends")).select(
-        "*",
-        F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("documents"),
-        (F.coalesce(F.max(F.array_max("ends")).over(earlier), F.lit(-1)) + 1).alias("open"),
-    )
+    blocks = staged(lines.select(*meta, F.col("value").cast("binary")).mapInArrow(lambda b: _search(b, end), _BLOCKS))
+    offsets = _offsets(blocks, end, width)
+    aligned = F.filter("found", lambda i: (F.col("at") + i) % width == 0)
+    ends = F.concat("spanning", F.transform(aligned, lambda i: F.floor((F.col("at") + i) / width)))
     ids = F.floor(F.col("file_size") / width)
-    unended = F.col("last") & (F.coalesce(F.array_max("ends") + 1, "open") < ids)
-    stops = F.when(unended, F.concat("ends", F.array(ids))).otherwise(F.col("ends"))
+    placed = blocks.select("file", "block", "file_size", "found").join(offsets, ["file", "block"])
     return (
-        ended.select("file", "documents", "open", "ends", stops.alias("stops"))
-        .select("file", "documents", "open", "ends", F.posexplode("stops").alias("i", "stop"))
+        placed.select("file", "documents", "open", ends.alias("ends"), F.when(F.col("unended"), F.array(ids)).alias("rest"))
+        .select("*", F.posexplode(F.concat("ends", F.coalesce("rest", F.array().cast("array<bigint>")))).alias("i", "stop"))
         .select(
             "file",
             (F.col("documents") + F.col("i")).alias("document"),
@@ -106,3 +95,37 @@ def count_tokens(spark: SparkSession, path: str, end_token: int, width: int = 2)
         )
         .select("file", "document", "start", (F.col("stop") - F.col("start")).alias("n_tokens"), "ended")
     )
+
+
+def _offsets(blocks: DataFrame, end: bytes, width: int) -> DataFrame:
+    """For each (file, block): ``at``, its first byte; ``spanning``, end ids that begin before it;
+    ``documents``, those ended before it; ``open``, the first id of the document it begins in; and
+    ``unended``, whether a document without an end id is the file's last.
+    """
+    in_file = Window.partitionBy("file").orderBy("block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    read = F.sum("size").over(Window.partitionBy("file"))  # a last line without an end counts one byte too many
+
+    def matches(phase: int) -> Column:
+        """Number and last place of the matches that are aligned if the block begins that far before an id."""
+        found = F.filter("found", lambda i: i % width == phase)
+        return F.struct(F.size(found).alias("n"), F.array_max(found).alias("last"))
+
+    edges = blocks.select("file", "block", "file_size", "size", "head", "tail", F.array(*map(matches, range(width))).alias("phases"))
+    placed = edges.select(
+        "*",
+        (F.coalesce(F.sum("size").over(earlier), F.lit(0)) + F.when(read < F.col("file_size"), _MARK).otherwise(0)).alias("at"),
+        F.coalesce(F.lag("tail").over(in_file), F.lit(b"")).alias("before"),
+        F.lead("block").over(in_file).isNull().alias("last"),
+    )
+    before = F.filter(_spanning(F.col("before"), F.col("head"), end), lambda i: (F.col("at") + i) % width == 0)
+    spanning = F.coalesce(F.transform(before, lambda i: F.floor((F.col("at") + i) / width)), F.array().cast("array<bigint>"))
+    own = F.get("phases", F.pmod(-F.col("at"), F.lit(width)).cast("int"))
+    last_end = F.coalesce(F.floor((F.col("at") + F.col("own.last")) / width), F.array_max("spanning"))
+    counted = placed.select("file", "block", "file_size", "last", "at", spanning.alias("spanning"), own.alias("own")).withColumn("last_end", last_end)
+    unended = F.col("last") & (F.coalesce(F.col("last_end") + 1, "open") < F.floor(F.col("file_size") / width))
+    return counted.select(
+        "*",
+        F.coalesce(F.sum(F.size("spanning") + F.col("own.n")).over(earlier), F.lit(0)).alias("documents"),
+        (F.coalesce(F.max("last_end").over(earlier), F.lit(-1)) + 1).alias("open"),
+    ).select("file", "block", "at", "spanning", "documents", "open", unended.alias("unended"))
