@@ -157,38 +157,32 @@ def fit_crf(
     return model
 
 
-def fit_language_model(documents: DataFrame, max_per_language: int = 1_000, passages: int = 4) -> LanguageModel:
+def fit_language_model(documents: DataFrame, max_per_language: int = 400) -> LanguageModel:
     """Learn from documents (doc_id, text, lang); rows without a lang are left out.
 
-    Per language at most ``max_per_language`` documents are used, chosen by a hash of doc_id,
-    and from each ``passages`` evenly spaced passages of 32 words reach the driver.
+    Per language the whole texts of at most ``max_per_language`` documents reach the driver, those
+    with the smallest hashes of doc_id. Hashes above what about twice as many documents stay below
+    are left out first, so that no task orders the documents of a frequent language.
     """
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
+    labelled = documents.filter(F.col("lang").isNotNull()).select("doc_id", "lang", place.alias("place"))
+    share = (2 * max_per_language + 50) / F.count("*")
+    shares = labelled.groupBy("lang").agg(share.alias("share"))
+    by_hash = Window.partitionBy("lang").orderBy("place", "doc_id")
     chosen = (
-        documents.filter(F.col("lang").isNotNull())
-        .select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(by_hash))
-        .filter(F.col("place") <= max_per_language)
+        labelled.join(F.broadcast(shares), "lang")
+        .filter(F.col("place") < F.col("share"))
+        .withColumn("rank", F.row_number().over(by_hash))
+        .filter(F.col("rank") <= max_per_language)
         .select(F.col("doc_id").alias("chosen_id"), F.col("lang").alias("language"))
     )
-
-    @F.arrow_udf("array<string>")
-    def spread(texts: pa.Array) -> pa.Array:
-        out = []
-        for text in texts.to_pylist():
-            words = split_words(text or "")
-            starts = {max(0, len(words) - _PASSAGE) * i // max(1, passages - 1) for i in range(passages)}
-            out.append([" ".join(words[s : s + _PASSAGE]) for s in sorted(starts)])
-        return pa.array(out, pa.list_(pa.string()))
-
-    rows = (
-        documents.select("doc_id", "text")
-        .join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen_id"))
-        .select("doc_id", "language", spread("text").alias("passages"))
-        .collect()
-    )
-    rows.sort(key=lambda r: (r["doc_id"], r["language"], r["passages"]))
-    return fit_crf([(r["language"], p.split()) for r in rows for p in r["passages"] if p])
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen_id"))
+    texts = sorted((r["doc_id"], r["language"], r["text"] or "") for r in rows.select("doc_id", "language", "text").collect())
+    passages = []
+    for _, language, text in texts:
+        words = split_words(text)
+        passages += [(language, words[i : i + _PASSAGE]) for i in range(0, len(words), _PASSAGE)]
+    return fit_crf(passages)
 
 
 def label_texts(model: LanguageModel, cache: WordCache, texts: list[str | None]) -> list[tuple[str, float]]:
