@@ -157,7 +157,7 @@ def fit_crf(
     return model
 
 
-def fit_language_model(documents: DataFrame, max_per_language: int = 400) -> LanguageModel:
+def fit_language_model(documents: DataFrame, max_per_language: int = 250) -> LanguageModel:
     """Learn from documents (doc_id, text, lang); rows without a lang are left out.
 
     Per language the whole texts of at most ``max_per_language`` documents reach the driver, those
