@@ -18,7 +18,7 @@ from edrscope.functions.url import domain_name
 from edrscope.operators import aggregate as agg_ops
 from edrscope.operators import enrich, filters, ranking, shares, validation
 from edrscope.operators.dedup import first_received
-from edrscope.plans import analytics, behaviour, ingest, models, operations, reports
+from edrscope.plans import analytics, behaviour, counters, ingest, models, operations, reports, templates
 from edrscope.plans.materialize import REPORT_INPUTS
 from edrscope.plans.materialize import extend_original_tables as _extend_original_tables
 from edrscope.plans.materialize import materialize_report as _materialize_report
@@ -541,3 +541,27 @@ def subscriber_usage_clusters(spark: SparkSession, data_dir: str, k: int = 6) ->
 def content_category_from_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted content category for records whose content type is missing."""
     return models.content_category_from_url(_full_log(spark, data_dir))
+
+
+def _counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/gateway_counters.parquet")
+
+
+def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of the log against the gateways' own counters, per address and hour."""
+    return counters.counter_reconciliation(_full_log(spark, data_dir), _counters(spark, data_dir))
+
+
+def counter_gap_filling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counter series with estimates for missing readings."""
+    return counters.counter_gap_filling(_counters(spark, data_dir))
+
+
+def gateway_level_shifts(spark: SparkSession, data_dir: str, penalty: float = 0.01) -> DataFrame:
+    """When each gateway address's share of all traffic changed lastingly."""
+    return counters.gateway_level_shifts(_counters(spark, data_dir), penalty)
+
+
+def url_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which parts of each site carry its traffic."""
+    return templates.url_templates(_full_log(spark, data_dir))

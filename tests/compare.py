@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("edr_logs", "ggsn_config", "content_dictionary")
+TABLES = ("edr_logs", "ggsn_config", "content_dictionary", "gateway_counters")
 
 
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:
