@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from edrscope.functions.content import content_category
 from edrscope.functions.measures import DOWN, UP, is_success
@@ -300,13 +300,36 @@ def read_hot_subscriber_alerts(spark: SparkSession, output: str, threshold: int
 # ------------------------------------------------------------------ de-duplication
 
 
-def first_received_stream(feed: DataFrame, memory: str = "24 hours") -> DataFrame:
-    """Pass each ``edr_id`` on once, as its first-received copy.
-
-    Spark's de-duplication state remembers ids for ``memory`` of arrival time. Within one
-    micro-batch both copies of a record can be present; rows are hash-partitioned by id and
-    each partition is sorted by arrival (vectorised, in Arrow) before the de-duplication, whose
-    own exchange maps every partition onto itself, so the earliest copy is the one kept.
+# Ids already passed on are kept in RocksDB: on the executors' disks, behind Bloom filters, with
+# only the changes of each micro-batch written to the checkpoint.
+_IDS_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _start_remembering(writer: DataStreamWriter, spark: SparkSession, path: str) -> StreamingQuery:
+    """Start a de-duplicating query; it copies the session's settings, which are then put back."""
+    before = {key: spark.conf.get(key, None) for key in _IDS_ON_DISK}
+    for key, value in _IDS_ON_DISK.items():
+        spark.conf.set(key, value)
+    try:
+        return writer.start(path)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def first_received_stream(feed: DataFrame) -> DataFrame:
+    """Pass each ``edr_id`` on once, as its first-received copy, however late a file arrives.
+
+    Ids are remembered without a time limit, so no record is lost behind a watermark and none
+    passes twice. Within one micro-batch both copies of a record can be present; rows are
+    hash-partitioned by id and each partition is sorted by arrival (vectorised, in Arrow) before
+    the de-duplication, whose own exchange maps every partition onto itself, so the earliest copy
+    is the one kept.
     """
 
     # Arrival first, then every other column, nulls last: the same order the batch
@@ -330,7 +353,7 @@ def first_received_stream(feed: DataFrame, memory: str = "24 hours") -> DataFram
         yield from table.take(indices).to_batches()
 
     ordered = feed.repartition("edr_id").mapInArrow(sort_partition, feed.schema)
-    return ordered.withWatermark("ingest_time", memory).dropDuplicatesWithinWatermark(["edr_id"])
+    return ordered.dropDuplicates(["edr_id"])
 
 
 def start_edr_dedup(
@@ -351,7 +374,7 @@ def start_edr_dedup(
     )
     if once:
         writer = writer.trigger(availableNow=True)
-    return writer.start(output)
+    return _start_remembering(writer, spark, output)
 
 
 def read_parquet_output(spark: SparkSession, output: str, schema: T.StructType = EDR_SCHEMA) -> DataFrame:
@@ -403,7 +426,7 @@ def start_ingest(
         )
         if once:
             writer = writer.trigger(availableNow=True)
-        queries.append(writer.start(path))
+        queries.append(_start_remembering(writer, spark, path))
     return queries
 
 

@@ -78,6 +78,22 @@ def test_an_alert_adds_up_batches_and_is_raised_once(spark, feed):
     assert [r["total_bytes"] for r in streams.read_hot_subscriber_alerts(spark, out, 100).collect()] == [160]
 
 
+def test_a_file_that_arrives_days_late_is_passed_on_once(spark, feed):
+    out, ck = f"{feed.root}/out", f"{feed.root}/ck"
+    day = 24 * 60
+    files = [
+        ("new", [row(1, 0, 5 * day, source="new")]),
+        ("newer", [row(2, 0, 5 * day + 1, source="newer")]),
+        ("late", [row(3, 0, day, source="late"), row(1, 0, day, source="late")]),
+        ("again", [row(3, 0, 9 * day, source="again"), row(2, 0, 9 * day, source="again")]),
+    ]
+    for name, rows in files:
+        feed.add(name, rows)
+        drain(streams.start_edr_dedup(spark, feed.landing, out, ck, files_per_trigger=1))
+    got = sorted((r.edr_id, r.source_file) for r in streams.read_parquet_output(spark, out).collect())
+    assert got == [(1, "new"), (2, "newer"), (3, "late")]
+
+
 def test_dedup_keeps_first_received_copy_within_one_batch(spark, feed):
     out, ck = f"{feed.root}/out", f"{feed.root}/ck"
     # Made-up re-sends: the same record ids arrive again in a later file of the same batch.
