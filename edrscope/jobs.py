@@ -18,7 +18,7 @@ from edrscope.functions.url import domain_name
 from edrscope.operators import aggregate as agg_ops
 from edrscope.operators import enrich, filters, ranking, shares, validation
 from edrscope.operators.dedup import first_received
-from edrscope.plans import analytics, behaviour, counters, ingest, models, operations, reports, templates
+from edrscope.plans import analytics, audience, behaviour, counters, ingest, models, operations, reports, templates
 from edrscope.plans.materialize import REPORT_INPUTS
 from edrscope.plans.materialize import extend_original_tables as _extend_original_tables
 from edrscope.plans.materialize import materialize_report as _materialize_report
@@ -461,6 +461,11 @@ def gateway_busy_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.gateway_busy_hour(_full_log(spark, data_dir), _pairs(spark))
 
 
+def gateway_peak_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most subscribers each gateway served at the same time, per day."""
+    return operations.gateway_peak_subscribers(_full_log(spark, data_dir), _pairs(spark))
+
+
 def report_readiness(spark: SparkSession, data_dir: str, percent: float = 99) -> DataFrame:
     """When enough of each hour's records had arrived to publish its reports."""
     return operations.report_readiness(_full_log(spark, data_dir), percent)
@@ -486,6 +491,18 @@ def subscriber_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.subscriber_retention(_full_log(spark, data_dir))
 
 
+def domain_communities(spark: SparkSession, data_dir: str, smallest: int = 10, overlap: float = 0.1) -> DataFrame:
+    """Domains grouped by the subscribers they share."""
+    return audience.domain_communities(_full_log(spark, data_dir), smallest, overlap)
+
+
+def domain_rolling_audience(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Each domain's subscribers per day and week, from hourly summaries added to ``table``."""
+    table = table or _unique_table("domain_audiences")
+    write_table(audience.hourly_audiences(_full_log(spark, data_dir)), table, ["event_date"], fmt="parquet", aggregated=False)
+    return audience.rolling_audience(spark.table(table))
+
+
 def gateway_config_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every problem found in the gateway rules."""
     register_parquet_tables(spark, data_dir)

@@ -61,6 +61,69 @@ def gateway_busy_hour(log: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def gateway_peak_subscribers(log: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The most subscribers connected to each gateway at one instant of each UTC day.
+
+    A subscriber is connected from one record on a gateway to the next, both ends included, if
+    at most 30 minutes lie between them; a lone record counts for its instant. Half hours are
+    summarised first, as records within one always connect. Comings and goings are then added
+    up within each minute and the minutes of a gateway after one another, so no task orders all
+    of a busy gateway's or subscriber's records.
+    """
+    half_hour = F.lit(1_800_000_000)
+    at = F.unix_micros("event_time")
+    ends = F.min("first").alias("first"), F.max("last").alias("last")
+    by_address = (
+        received_once(log, "event_time", "radius_user_name", "ggsn_ip")
+        .where("event_time is not null and radius_user_name is not null and ggsn_ip is not null")
+        .groupBy("ggsn_ip", "radius_user_name", F.floor(at / half_hour).alias("slot"))
+        .agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    )
+    named = with_gateway(by_address, pairs.where(F.col("ggsn_name").isNotNull()).distinct())
+    one = Window.partitionBy("ggsn_name", "radius_user_name").orderBy("slot")
+    before, after = F.lag("last").over(one), F.lead("first").over(one)
+    day = F.floor(F.col("first") / F.lit(_DAY)) * F.lit(_DAY)
+
+    def change(when: Column, at: Column, comes: int, goes: int) -> Column:
+        return F.when(when, F.struct(at.alias("at"), F.lit(comes).alias("comes"), F.lit(goes).alias("goes")))
+
+    stays = F.coalesce(F.col("first") - before <= half_hour, F.lit(False))
+    changes = F.array_compact(
+        F.array(
+            change(~stays, F.col("first"), 1, 0),
+            change(stays & (before < day), day, 0, 0),  # midnight, for those carried over
+            change(F.coalesce(after - F.col("last") > half_hour, F.lit(True)), F.col("last"), 0, 1),
+        )
+    )
+    instants = (
+        named.groupBy("ggsn_name", "radius_user_name", "slot")
+        .agg(*ends)
+        .select("ggsn_name", changes.alias("changes"))
+        .select("ggsn_name", F.inline("changes"))
+        .groupBy("ggsn_name", "at")
+        .agg(F.sum("comes").alias("comes"), F.sum("goes").alias("goes"))
+        .withColumn("minute", F.floor(F.col("at") / F.lit(_MINUTE)))
+    )
+    within = Window.partitionBy("ggsn_name", "minute").orderBy("at")
+    came = F.sum("comes").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    gone = F.coalesce(F.sum("goes").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    earlier = Window.partitionBy("ggsn_name").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        instants.withColumn("more", came - gone)
+        .groupBy("ggsn_name", "minute")
+        .agg(F.max(F.struct("more", (-F.col("at")).alias("less"))).alias("top"), F.sum(F.col("comes") - F.col("goes")).alias("net"))
+        .withColumn("connected", F.col("top.more") + F.coalesce(F.sum("net").over(earlier), F.lit(0)))
+        .groupBy("ggsn_name", utc_date(F.timestamp_micros(F.col("minute") * F.lit(_MINUTE))).alias("event_date"))
+        .agg(F.max(F.struct("connected", "top.less")).alias("peak"))
+        .select(
+            "ggsn_name",
+            "event_date",
+            F.col("peak.connected").alias("peak_subscribers"),
+            F.timestamp_micros(-F.col("peak.less")).alias("peak_at"),
+        )
+    )
+
+
 def report_readiness(log: DataFrame, percent: float = 99) -> DataFrame:
     """When ``percent`` of each UTC hour's records had arrived, and when all had.
 
