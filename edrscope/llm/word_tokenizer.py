@@ -38,7 +38,7 @@ class WordTokenizer:
         for piece, i in vocabulary.items():
             self.ends_sentence[i] = piece.endswith(_WORD_END) and not piece.removesuffix(_WORD_END).strip(".!?")
         self.letters = _byte_letters()
-        self.words = WordCache(self._encode_words, 500_000)
+        self.words = WordCache(self._encode_words, 250_000)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
