@@ -4,8 +4,8 @@ Two texts that share a passage of at least ``gram + window - 1`` characters shar
 hash, whatever stands around it; the kept position says where.
 
 Null texts count as empty and have no hashes; a text shorter than a k-gram has the hash of all of
-it. Short texts use smaller windows, an eighth of their k-grams, so that small edits show; that
-only adds hashes. Equal texts have equal fingerprints.
+it, and one with fewer k-grams than a window has the smallest of them. All texts use one window, so
+a passage is represented alike in short and long ones. Equal texts have equal fingerprints.
 """
 
 from __future__ import annotations
@@ -60,11 +60,11 @@ def winnow(text: str | None, gram: int, window: int) -> tuple[np.ndarray, np.nda
     if not len(codes):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     hashes = rolling_hashes(codes, min(gram, len(codes)))
-    at = window_minima(hashes, max(1, min(window, len(hashes) // 8)))
+    at = window_minima(hashes, window)
     return hashes[at].view(np.int64), at
 
 
-def fingerprint(text: Column | str, gram: int = 12, window: int = 64) -> Column:
+def fingerprint(text: Column | str, gram: int = 12, window: int = 32) -> Column:
     """Column of struct(hashes, positions) for a column of whole texts."""
 
     @F.arrow_udf("hashes array<bigint>, positions array<bigint>")

@@ -33,6 +33,14 @@ def test_a_long_shared_passage_is_always_found():
         assert set(winnow(a, 12, 64)[0]) & set(winnow(b, 12, 64)[0])
 
 
+def test_a_passage_is_represented_alike_in_short_and_long_texts():
+    draw = random.Random(2)
+    passage, rest = ("".join(draw.choices("abcdefgh ", k=n)) for n in (300, 5000))
+    short, long = (dict(zip(*map(np.ndarray.tolist, winnow(t, 12, 32)[::-1]), strict=True)) for t in (passage, passage + rest))
+    inside = 300 - 12 + 1 - 32  # later places depend on what follows the passage
+    assert {at: h for at, h in short.items() if at < inside} == {at: h for at, h in long.items() if at < inside}
+
+
 def test_odd_rows(odd):
     rows = odd.select("text", fingerprint("text").alias("f")).select("text", "f", likeness(F.col("f"), F.col("f")).alias("own")).collect()
     assert len(rows) == odd.count() and {r.own for r in rows} == {1.0}
