@@ -92,6 +92,18 @@ def test_busy_hour_starts(spark, traffic, start, busy):
     assert row["day_bytes"] == sum(b for _, b in traffic)
 
 
+def test_peak_subscribers_are_carried_over_midnight(spark):
+    seen = [(23, 40, "u"), (24, 5, "u"), (24, 35, "u"), (23, 50, "v"), (23, 50, "v"), (24, 35, "w"), (26, 0, "x"), (25, 6, "u")]
+    log = make_log(spark, *[usage(at(h, m), 1, who, ggsn_ip="1") for h, m, who in seen])
+    pairs = spark.createDataFrame([("g", "1"), ("g", "1"), (None, "1"), ("h", "2")], "ggsn_name string, ggsn_ip string")
+    got = sorted(tuple(r) for r in operations.gateway_peak_subscribers(log, pairs).collect())
+    # u and v meet before midnight; u stays connected, and w arrives at the instant that u's stay ends.
+    assert [(g, d, n, utc(t)) for g, d, n, t in got] == [
+        ("g", at(0).date(), 2, at(23, 50)), ("g", at(24).date(), 2, at(24, 35))]
+    alone = operations.gateway_peak_subscribers(log.where("radius_user_name = 'u'"), pairs).collect()
+    assert sorted((r.peak_subscribers, utc(r.peak_at)) for r in alone) == [(1, at(23, 40)), (1, at(24))]
+
+
 def test_export_hides_names_and_pages(spark):
     urls = {
         "HTTPS://me:pw@Shop.Example:8080/a?b@c": "shop.example", "//É.example?q": "é.example", "a.example/p": "a.example",
