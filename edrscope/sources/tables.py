@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _MERGES = "_merges"  # folder in a table's location; readers skip names that begin with _
 _DONE = "_APPLIED"
@@ -152,6 +153,31 @@ def _described(spark: SparkSession, table: str, field: str) -> str | None:
     return row and row["data_type"]
 
 
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """The columns that ``table`` is partitioned by."""
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def table_format(spark: SparkSession, table: str) -> str:
+    """The file format of ``table``."""
+    return _described(spark, table, "Provider").lower()
+
+
+def clear_partitions(partitions: DataFrame, table: str) -> None:
+    """Delete all rows of ``table`` in ``partitions``, given as rows of all its partition columns in order.
+
+    Overwriting partitions can't do this, as it keeps those that it has no rows for.
+    """
+    spark, parts = partitions.sparkSession, partitions.columns
+    nothing = spark.createDataFrame([], T.StructType([f for f in spark.table(table).schema if f.name not in parts]))
+    location, fmt = _described(spark, table, "Location"), table_format(spark, table)
+    # Spark's own folder names, as INSERT OVERWRITE can't name the partition of a null number.
+    folder = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    for values in partitions.select(*[F.col(c).cast("string") for c in parts]).distinct().collect():
+        nothing.write.format(fmt).mode("overwrite").save("/".join([location, *[folder(c, values[c]) for c in parts]]))
+    spark.catalog.refreshTable(table)
+
+
 def merge_partitions(
     rows: DataFrame,
     table: str,
@@ -174,7 +200,7 @@ def merge_partitions(
     current = spark.table(table)
     touched = rows.select(*parts).distinct()
     same = reduce(lambda a, b: a & b, [current[c].eqNullSafe(touched[c]) for c in parts])
-    present = current.join(touched, same, "left_semi")
+    present = current.join(F.broadcast(touched), same, "left_semi")  # one row per partition
     staged = f"{location}/{_MERGES}/{uuid4().hex}"
     merged = combine(present, rows.select(*current.columns))
     merged.select(*[merged[f.name].cast(f.dataType) for f in current.schema]).write.parquet(staged)
