@@ -30,6 +30,7 @@ from edrscope.operators.shares import share_of_total
 from edrscope.plans import ingest
 from edrscope.schema import EDR_COLUMNS, EDR_SCHEMA
 from edrscope.sources.log import RAW_RECORD
+from edrscope.streaming.closing import session_closer
 from edrscope.streaming.feed import DEFAULT_FILES_PER_TRIGGER, read_feed
 from edrscope.streaming.sinks import (
     batch_writer,
@@ -540,18 +541,23 @@ def start_subscriber_sessions(
     checkpoint: str,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
     once: bool = True,
+    wait_seconds: int = 300,
 ) -> list[StreamingQuery]:
-    """Maintain per (subscriber, 30-minute bucket) summaries and distinct domains.
+    """Announce sessions as they close, and keep what is needed to show all of them with their domains.
 
-    Reads the de-duplicated feed written by :func:`start_edr_dedup`. Sessions are assembled
-    from the buckets when read, so a late row falling into or between sessions merges them.
+    Reads the de-duplicated feed written by :func:`start_edr_dedup`. Closed sessions are appended to
+    ``output/closed`` (see :mod:`edrscope.streaming.closing`); records may take ``wait_seconds`` to
+    arrive without a correction. Per (subscriber, 30-minute bucket) summaries and distinct domains are
+    kept besides, from which :func:`read_subscriber_sessions` assembles open and closed sessions.
     """
     rows = read_feed(spark, deduplicated, files_per_trigger).withColumn("domain_name", domain_name("http_url"))
     buckets = batch_writer(f"{output}/buckets", bucket_summaries, _BUCKET_KEYS, _BUCKET)
     items = batch_writer(f"{output}/domains", bucket_items, _BUCKET_ITEM.names, _BUCKET_ITEM)
+    closer = session_closer(output, SESSION_GAP_SECONDS, wait_seconds)
     return [
         _start(rows, "session_buckets", f"{checkpoint}/buckets", "append", buckets, once),
         _start(rows, "session_domains", f"{checkpoint}/domains", "append", items, once),
+        _start(rows, "closed_sessions", f"{checkpoint}/closed", "append", closer, once),
     ]
 
 
