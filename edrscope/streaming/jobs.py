@@ -262,6 +262,7 @@ def start_hot_subscriber_alerts(
     threshold: int = DEFAULT_ALERT_BYTES,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
     once: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Bytes per subscriber per five-minute window; windows over ``threshold`` raise alerts.
 
@@ -273,10 +274,15 @@ def start_hot_subscriber_alerts(
     )
     state_path, alerts_path = f"{output}/state", f"{output}/alerts"
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def summarise(batch: DataFrame) -> DataFrame:
         carried = F.coalesce(F.col(UP), F.lit(0)) + F.coalesce(F.col(DOWN), F.lit(0))
         sums = batch.groupBy(F.window("event_time", "5 minutes"), "radius_user_name").agg(F.sum(carried).alias("total_bytes"))
-        write_batch(sums.select(F.col("window.start").alias("window_start"), "radius_user_name", "total_bytes"), state_path, batch_id)
+        return sums.select(F.col("window.start").alias("window_start"), "radius_user_name", "total_bytes")
+
+    write_sums = batch_writer(state_path, summarise, _SUBSCRIBER_KEYS, _ALERT, compact_every)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_sums(batch, batch_id)
         # Only windows this batch touches can cross the threshold now. The filter on time reaches
         # the Parquet scan, whose statistics skip files of older windows.
         touched = read_batches(batch.sparkSession, state_path, _ALERT).where(F.col("_batch") == batch_id)
@@ -542,6 +548,7 @@ def start_subscriber_sessions(
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
     once: bool = True,
     wait_seconds: int = 300,
+    compact_every: int | None = None,
 ) -> list[StreamingQuery]:
     """Announce sessions as they close, and keep what is needed to show all of them with their domains.
 
@@ -551,8 +558,8 @@ def start_subscriber_sessions(
     kept besides, from which :func:`read_subscriber_sessions` assembles open and closed sessions.
     """
     rows = read_feed(spark, deduplicated, files_per_trigger).withColumn("domain_name", domain_name("http_url"))
-    buckets = batch_writer(f"{output}/buckets", bucket_summaries, _BUCKET_KEYS, _BUCKET)
-    items = batch_writer(f"{output}/domains", bucket_items, _BUCKET_ITEM.names, _BUCKET_ITEM)
+    buckets = batch_writer(f"{output}/buckets", bucket_summaries, _BUCKET_KEYS, _BUCKET, compact_every)
+    items = batch_writer(f"{output}/domains", bucket_items, _BUCKET_ITEM.names, _BUCKET_ITEM, compact_every)
     closer = session_closer(output, SESSION_GAP_SECONDS, wait_seconds)
     return [
         _start(rows, "session_buckets", f"{checkpoint}/buckets", "append", buckets, once),

@@ -3,6 +3,7 @@
 import pytest
 
 from edrscope import jobs
+from edrscope.operators.joins import data_bytes, join_dimension
 from edrscope.plans import analytics, reports
 from edrscope.sources.gateways import gateway_pairs
 from edrscope.sources.log import read_log
@@ -53,3 +54,15 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, data_root):
     assert "ReadSchema: struct<hour:int,minute:int,http_url:string,http_reply_code:int," in text
     assert "radius_user_name" not in text
     assert "PushedFilters: [IsNotNull(http_reply_code), GreaterThanOrEqual(http_reply_code,200)" in text
+
+
+def test_only_small_dimensions_are_broadcast(spark):
+    fact = spark.range(10).withColumnRenamed("id", "k")
+    dimension = spark.createDataFrame([(1, "ü" * 500), (2, None)], "k long, name string")
+    assert data_bytes(dimension) == 2 * 24 + 1000
+    assert "BroadcastHashJoin" in plan(join_dimension(fact, dimension, "k", max_broadcast_bytes=1048))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" in plan(join_dimension(fact, dimension, "k", max_broadcast_bytes=1047))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

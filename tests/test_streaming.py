@@ -73,7 +73,7 @@ def test_an_alert_adds_up_batches_and_is_raised_once(spark, feed):
     out, ck = f"{feed.root}/out", f"{feed.root}/ck"
     for i in range(4):
         feed.add(f"f{i}", [row(i, 0, i, up=0, down=40)])
-    drain(streams.start_hot_subscriber_alerts(spark, feed.landing, out, ck, threshold=100, files_per_trigger=1))
+    drain(streams.start_hot_subscriber_alerts(spark, feed.landing, out, ck, threshold=100, files_per_trigger=1, compact_every=2))
     assert [r["total_bytes"] for r in spark.read.parquet(f"{out}/alerts").collect()] == [120]
     assert [r["total_bytes"] for r in streams.read_hot_subscriber_alerts(spark, out, 100).collect()] == [160]
 
@@ -136,7 +136,7 @@ def test_alerts_and_sessions_from_small_feed(spark, feed):
     dedup, sess = f"{feed.root}/dedup", f"{feed.root}/sessions"
     feed.add("f2", [row(4, 37, 40), row(5, 68, 70), row(1, 0, 71)])
     drain(streams.start_edr_dedup(spark, feed.landing, dedup, f"{feed.root}/ck-dedup"))
-    for q in streams.start_subscriber_sessions(spark, dedup, sess, f"{feed.root}/ck-sessions"):
+    for q in streams.start_subscriber_sessions(spark, dedup, sess, f"{feed.root}/ck-sessions", compact_every=1):
         drain(q)
     got = sorted((r["radius_user_name"], r["session_start"].minute, r["records"])
                  for r in streams.read_subscriber_sessions(spark, sess).collect())
