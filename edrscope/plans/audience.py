@@ -91,47 +91,68 @@ def _shared_at_least(size: Column, smallest: int, overlap: float) -> Column:
     return F.ceil((size + partner) * F.lit(overlap / (1 + overlap)) - F.lit(1e-6))
 
 
-def linked_domains(visits: DataFrame, smallest: int, overlap: float) -> DataFrame:
-    """Pairs (a, b) of domains whose audiences share ``overlap`` or more of all their subscribers.
+def _ordered_audiences(visits: DataFrame, smallest: int, overlap: float) -> DataFrame:
+    """``visits`` with where each stands in its audience, subscribers of few domains first.
 
-    ``visits`` has one row per ``domain_name``, subscriber and ``size`` of the domain's audience.
-    Put each audience in order, subscribers of few domains first: linked audiences must then meet
-    before the last few places of either, so only subscribers before those are compared. The
-    accounts that visit most domains stand last and bring no pairs together. Where the places end
-    is read off counts per number of domains visited, and those level with the last are all kept.
-    Candidates are counted in full from the smaller audience.
+    ``early`` is false for the last places: linked audiences meet before those of either. Where the
+    places end is read off counts per number of domains visited; those level with the last early one
+    are early too. ``domain`` tells the size, the name, the ``last`` early number and how many are late.
     """
     reach = visits.groupBy(SUBSCRIBER).agg(F.count("*").alias("reach"))
     reached = visits.join(reach, SUBSCRIBER)
     rare_first = Window.partitionBy("domain_name").orderBy("reach").rowsBetween(Window.unboundedPreceding, -1)
     needed = _shared_at_least(F.col("size"), smallest, overlap)
-    last = (
+    ends = (
         reached.groupBy("domain_name", "size", "reach")
         .agg(F.count("*").alias("level"))
         .withColumn("placed", F.coalesce(F.sum("level").over(rare_first), F.lit(0)))
         .where(F.col("placed") <= F.col("size") - needed)
         .groupBy("domain_name")
-        .agg(F.max("reach").alias("last"))
+        .agg(F.max("reach").alias("last"), F.sum("level").alias("placed"))
     )
-    early = (
-        reached.join(last, "domain_name")
-        .where(F.col("reach") <= F.col("last"))
-        .select(SUBSCRIBER, F.struct("size", "domain_name").alias("domain"))
+    domain = F.struct("size", "domain_name", "last", (F.col("size") - F.col("placed")).alias("late"))
+    return reached.join(ends, "domain_name").select(
+        SUBSCRIBER, domain.alias("domain"), (F.col("reach") <= F.col("last")).alias("early")
     )
-    a, b = early.withColumnRenamed("domain", "a"), early.withColumnRenamed("domain", "b")
-    pairs = (
+
+
+def possible_links(ordered: DataFrame, overlap: float) -> DataFrame:
+    """Pairs (a, b) of domains that may be linked, with ``met``, the subscribers early in both audiences.
+
+    All others that a pair shares are late in the audience that ends ``first``; pairs that could not
+    reach the overlap even with all of those are left out.
+    """
+    early = ordered.where("early")
+    a, b = (early.select(SUBSCRIBER, F.col("domain").alias(side)) for side in "ab")
+    fewest = (F.col("a.size") + F.col("b.size")) * F.lit(overlap / (1 + overlap)) - F.lit(1e-6)
+    a_first = F.col("a.last") <= F.col("b.last")
+    return (
         a.join(b, SUBSCRIBER)
         .where((F.col("a") < F.col("b")) & (F.col("a.size") >= F.col("b.size") * F.lit(overlap) - F.lit(1e-6)))
-        .select("a", "b")
-        .distinct()
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("met"))
+        .withColumn("first", F.when(a_first, F.col("a")).otherwise(F.col("b")))
+        .withColumn("second", F.when(a_first, F.col("b")).otherwise(F.col("a")))
+        .where(F.col("met") + F.col("first.late") >= fewest)
     )
-    of_a = visits.select(F.col("domain_name").alias("_a"), SUBSCRIBER)
-    of_b = visits.select(F.col("domain_name").alias("_b"), F.col(SUBSCRIBER).alias("_who"))
+
+
+def linked_domains(visits: DataFrame, smallest: int, overlap: float) -> DataFrame:
+    """Pairs (a, b) of domains whose audiences share ``overlap`` or more of all their subscribers.
+
+    ``visits`` has one row per ``domain_name``, subscriber and ``size`` of the domain's audience.
+    The accounts that visit most domains stand last in every audience and bring no pairs together.
+    They are looked up, and the count made complete, only where a link is still possible.
+    """
+    ordered = _ordered_audiences(visits, smallest, overlap)
+    late = ordered.where("not early").select(F.col("domain.domain_name").alias("_late_in"), SUBSCRIBER)
+    anywhere = visits.select(F.col("domain_name").alias("_in"), F.col(SUBSCRIBER).alias("_who"))
     shared = (
-        pairs.join(of_a, F.col("a.domain_name") == F.col("_a"))
-        .join(of_b, (F.col("b.domain_name") == F.col("_b")) & (F.col(SUBSCRIBER) == F.col("_who")))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared"))
+        possible_links(ordered, overlap)
+        .join(late, F.col("first.domain_name") == F.col("_late_in"), "left")
+        .join(anywhere, (F.col("second.domain_name") == F.col("_in")) & (F.col(SUBSCRIBER) == F.col("_who")), "left")
+        .groupBy("a", "b", "met")
+        .agg((F.col("met") + F.count("_who")).alias("shared"))
     )
     either = F.col("a.size") + F.col("b.size") - F.col("shared")
     return shared.where(F.col("shared") / either >= F.lit(overlap)).select(

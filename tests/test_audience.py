@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from itertools import combinations
+from random import Random
 
 from pyspark.sql import functions as F
 
@@ -50,6 +51,19 @@ def test_communities_of_planted_groups(spark):
     assert audience.domain_communities(spark.createDataFrame([], VISITS)).collect() == []
 
 
+def test_audiences_that_meet_by_chance_are_not_compared_in_full(spark):
+    # Made-up visits: audiences of 100 that have about two subscribers in common, and one copy.
+    draw = Random(5)
+    people = {f"d{i:02d}": draw.sample(range(5000), 100) for i in range(40)}
+    people["copy"] = people["d00"]
+    rows = [(d, f"u{i}", 100) for d, who in people.items() for i in who]
+    visits = spark.createDataFrame(rows, "domain_name string, radius_user_name string, size long")
+    met = sum(not set(a).isdisjoint(b) for a, b in combinations(people.values(), 2))
+    possible = audience.possible_links(audience._ordered_audiences(visits, 10, 0.1), 0.1).count()
+    assert met > 600 and possible < 20
+    assert [tuple(r) for r in audience.linked_domains(visits, 10, 0.1).collect()] == [("copy", "d00")]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).select(F.format_string("n%03d", F.col("id")).alias("a"), F.format_string("n%03d", F.col("id") + 1).alias("b"))
     more = spark.createDataFrame([("x", "y"), ("y", "x"), ("z", "z")], "a string, b string")
