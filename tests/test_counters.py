@@ -33,6 +33,12 @@ def test_gaps_by_hand(spark):
         (15, False, 0, True), (25, True, 0, True), (35, True, 0, True), (45, False, 0, True)]
 
 
+def test_long_lines_are_filled_by_running_values(spark):
+    # A frame from a row to the end of its line costs the square of the line's length.
+    plan = counter_gap_filling(spark.createDataFrame([], SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedpreceding$()" in plan and "unboundedfollowing$()" not in plan
+
+
 def test_cuts_are_the_cheapest():
     draw = np.random.default_rng(3)
     for n in (1, 2, 7, 10):
