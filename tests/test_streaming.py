@@ -110,6 +110,16 @@ def test_dedup_keeps_first_received_copy_within_one_batch(spark, feed):
     assert all(first[i] == "f3" for i in range(75, 80))
 
 
+def test_ingest_adds_one_file_per_hour_and_batch(spark, feed):
+    feed.add("f1", [row(i, i, i + 1, source="f1") for i in range(100)])
+    table = f"{feed.root}/clean"
+    for q in streams.start_ingest(spark, feed.landing, table, f"{feed.root}/bad", f"{feed.root}/ck"):
+        drain(q)
+    clean = streams.read_parquet_output(spark, table, streams.INGESTED_SCHEMA)
+    assert {r.hour: r["count"] for r in clean.groupBy("hour").count().collect()} == {10: 60, 11: 40}
+    assert len(clean.inputFiles()) == 2
+
+
 def test_late_rows_use_the_watermark_of_earlier_files(spark, feed):
     out, ck = f"{feed.root}/out", f"{feed.root}/ck"
     feed.add("f1", [row(1, 300, 301, source="f1")])
