@@ -176,6 +176,64 @@ def test_incremental_report_upserts_by_key_across_runs(spark, feed):
     assert any(r[0] is None for r in got)
 
 
+def test_incremental_report_merges_once_per_run(spark, feed, monkeypatch):
+    from edrscope.streaming import incremental
+
+    table, ck = f"merged_once_{os.path.basename(feed.root)}", f"{feed.root}/ck"
+    merges, upsert = [], incremental.upsert_partitions
+
+    def counted(updates, *rest):
+        merges.append(sorted(map(tuple, updates.collect())))
+        upsert(updates, *rest)
+
+    monkeypatch.setattr(incremental, "upsert_partitions", counted)
+
+    def run():
+        drain(incremental.start_incremental_domain_report(spark, feed.landing, table, ck, files_per_trigger=1))
+
+    for i in range(3):
+        feed.add(f"f{i}", [row(i, 0, i, source=f"f{i}"), row(10 + i, i, i, source=f"f{i}", url="http://b.example/")])
+    run()
+    assert len(merges) == 1
+    feed.add("f3", [row(3, 0, 3, source="f3")])
+    run()
+    run()
+    assert [[r[2:4] for r in m] for m in merges[1:]] == [[("a.example", 4)]]
+    got = sorted(r[1:4] for r in map(tuple, incremental.read_report(spark, table).collect()))
+    assert got == [(0, "a.example", 4), (0, "b.example", 1), (1, "b.example", 1), (2, "b.example", 1)]
+
+
+def test_incremental_report_merges_what_a_stopped_run_left(spark, feed, monkeypatch):
+    from edrscope.streaming import incremental
+
+    table, ck = f"merged_later_{os.path.basename(feed.root)}", f"{feed.root}/ck"
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    feed.add("f1", [row(1, 0, 1, source="f1")])
+    with monkeypatch.context() as stop, pytest.raises(KeyboardInterrupt):
+        stop.setattr(incremental, "upsert_partitions", stopped)
+        incremental.start_incremental_domain_report(spark, feed.landing, table, ck)
+    drain(incremental.start_incremental_domain_report(spark, feed.landing, table, ck))
+    assert [r["hits"] for r in incremental.read_report(spark, table).collect()] == [1]
+
+
+def test_incremental_report_that_keeps_running_merges_every_batch(spark, feed):
+    from edrscope.streaming import incremental
+
+    table, ck = f"merged_live_{os.path.basename(feed.root)}", f"{feed.root}/ck"
+    feed.add("f1", [row(1, 0, 1, source="f1")])
+    query = incremental.start_incremental_domain_report(spark, feed.landing, table, ck, once=False, compact_every=2)
+    try:
+        for hits in (1, 2, 3):
+            query.processAllAvailable()
+            assert [r["hits"] for r in incremental.read_report(spark, table).collect()] == [hits]
+            feed.add(f"g{hits}", [row(10 + hits, 0, 1, source=f"g{hits}")])
+    finally:
+        query.stop()
+
+
 def test_compacted_sums_reads_the_same(spark, tmp_path):
     from pyspark.sql import types as T
 
