@@ -1,20 +1,5 @@
 """Intermediate tables in the folder that the cluster shares."""
 
-from __future__ import annotations
+from edrscope.session import staged
 
-from uuid import uuid4
-
-from pyspark.sql import DataFrame
-
-from edrscope.session import shared_dir
-
-
-def staged(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet and read back.
-
-    Later steps then neither repeat its work nor depend on the executors that did it. The files
-    stay until the shared folder is cleaned, since the result reads them lazily.
-    """
-    path = f"{shared_dir(df.sparkSession)}/staged-{uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["staged"]

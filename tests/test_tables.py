@@ -142,3 +142,14 @@ def test_a_later_load_keeps_earlier_records(spark, data_root, tmp_path):
         jobs.edr_ingest(spark, "", clean, quarantine, source=str(tmp_path / name))
     bad = spark.table(quarantine).select("edr_id").distinct().count()
     assert spark.table(clean).count() + bad == first.select("edr_id").distinct().count()
+
+
+def test_records_are_compared_only_where_a_table_has_some(spark):
+    from edrscope.plans.ingest import keep_first
+
+    new = spark.createDataFrame([(1, 5, "b"), (2, 5, "b")], "edr_id long, ingest_time long, source_file string")
+    first_load = keep_first(new.limit(0), new)
+    assert "Exchange" not in first_load._jdf.queryExecution().toString()
+    assert sorted(map(tuple, first_load.collect())) == [(1, 5, "b"), (2, 5, "b")]
+    present = spark.createDataFrame([(1, 4, "a"), (3, 4, "a")], new.schema)
+    assert sorted(map(tuple, keep_first(present, new).collect())) == [(1, 4, "a"), (2, 5, "b"), (3, 4, "a")]
