@@ -110,6 +110,14 @@ def test_dedup_keeps_first_received_copy_within_one_batch(spark, feed):
     assert all(first[i] == "f3" for i in range(75, 80))
 
 
+def test_dedup_looks_up_each_new_id_once(spark, feed):
+    feed.add("f1", [row(i, 0, 1, source="f1") for i in range(50)])
+    query = streams.start_edr_dedup(spark, feed.landing, f"{feed.root}/out", f"{feed.root}/ck")
+    drain(query)
+    states = [state for p in query.recentProgress for state in p["stateOperators"]]
+    assert sum(state["customMetrics"]["rocksdbGetCount"] for state in states) == 50
+
+
 def test_ingest_adds_one_file_per_hour_and_batch(spark, feed):
     feed.add("f1", [row(i, i, i + 1, source="f1") for i in range(100)])
     table = f"{feed.root}/clean"
