@@ -141,6 +141,18 @@ def test_late_rows_use_the_watermark_of_earlier_files(spark, feed):
     assert late == {1: False, 2: True, 3: False, 4: True, 5: True, 6: False, 7: True, 8: False}
 
 
+def test_late_rows_are_routed_without_keeping_a_copy_of_the_batch(spark, feed, monkeypatch):
+    kept, frame = [], type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    feed.add("f1", [row(1, 300, 301, source="f1")])
+    feed.add("f2", [row(2, 100, 302, source="f2")])
+    drain(streams.start_late_rows_quarantine(spark, feed.landing, f"{feed.root}/out", f"{feed.root}/ck"))
+    assert not [columns for columns in kept if "http_url" in columns]
+    late = {r["edr_id"]: r["is_late"] for r in streams.read_late_rows(spark, f"{feed.root}/out").collect()}
+    assert late == {1: False, 2: True}
+
+
 def test_alerts_and_sessions_from_small_feed(spark, feed):
     out, ck = f"{feed.root}/out", f"{feed.root}/ck"
     feed.add("f1", [row(1, 0, 1, down=60_000_000), row(2, 2, 3, down=50_000_000, up=None),
