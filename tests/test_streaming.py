@@ -175,6 +175,21 @@ def test_alerts_and_sessions_from_small_feed(spark, feed):
     assert got == [("u1", 0, 2), ("u1", 8, 1), ("u1", 37, 1), ("u2", 7, 1)]
 
 
+def test_one_stream_keeps_sessions_and_their_domains(spark, feed):
+    out, ck = f"{feed.root}/out", f"{feed.root}/ck"
+    batches = [
+        [row(1, 0, 1), row(2, 5, 6, url="http://b.example/")],
+        [row(3, 10, 11), row(4, 12, 13, url=None), row(5, 90, 91, url=None)],
+    ]
+    for i, rows in enumerate(batches):
+        feed.add(f"f{i}", rows)
+        queries = streams.start_subscriber_sessions(spark, feed.landing, out, ck)
+        assert len(queries) == 1
+        drain(queries[0])
+    got = sorted((r["session_start"], r["records"], r["domains"]) for r in streams.read_subscriber_sessions(spark, out).collect())
+    assert got == [(T0, 4, 2), (T0 + dt.timedelta(minutes=90), 1, 0)]
+
+
 def test_incremental_report_upserts_by_key_across_runs(spark, feed):
     from edrscope.plans.reports import domain_hits_tonnage
     from edrscope.streaming import incremental
